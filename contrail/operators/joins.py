@@ -1,0 +1,32 @@
+"""Joins against small dimension tables."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest dimension broadcast to every task; beyond it the planner's shuffle join is used.
+DEFAULT_BROADCAST_ROWS = 200_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """``df`` marked for broadcast when it holds at most ``max_rows`` rows, else unchanged.
+
+    The check counts at most ``max_rows + 1`` rows, so it stays cheap on a large input; a
+    side that grew past the bound falls back to whatever join the planner picks.
+    """
+    small = df.limit(max_rows + 1).count() <= max_rows
+    return F.broadcast(df) if small else df
+
+
+def join_dimension(
+    fact: DataFrame,
+    dimension: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    max_rows: int = DEFAULT_BROADCAST_ROWS,
+) -> DataFrame:
+    """Join ``fact`` with a dimension broadcast behind a row-count check."""
+    return fact.join(broadcast_if_small(dimension, max_rows), on, how)
