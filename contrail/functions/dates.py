@@ -66,7 +66,7 @@ def two_digit_year(date: Column | str) -> Column:
 def iso_date_prefix(date: Column | str) -> Column:
     """The first ten characters as a DATE when they name a real ``YYYY-MM-DD`` day, else null."""
     head = F.substring(_col(date), 1, 10)
-    return F.when(head.rlike(ISO_DATE_PREFIX_PATTERN), F.try_to_date(head, F.lit("yyyy-MM-dd")))
+    return F.when(head.rlike(ISO_DATE_PREFIX_PATTERN), F.try_to_date(head, "yyyy-MM-dd"))
 
 
 def iso_year_month(date: Column | str) -> tuple[Column, Column]:
@@ -89,12 +89,12 @@ def parse_flight_date(date: Column | str) -> Column:
     iso = d.rlike(r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}( 00:00:00)?$")
     dmy = d.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{2}$")
     return (
-        F.when(iso, F.try_to_date(F.substring(d, 1, 10), F.lit("yyyy-MM-dd")))
+        F.when(iso, F.try_to_date(F.substring(d, 1, 10), "yyyy-MM-dd"))
         .when(
             dmy,
             F.try_to_date(
                 F.concat(F.substring(d, 1, 6), F.lit("20"), F.substring(d, 7, 2)),
-                F.lit("dd/MM/yyyy"),
+                "dd/MM/yyyy",
             ),
         )
     )

@@ -45,8 +45,8 @@ def pagerank(
     edges: DataFrame,
     damping: float = 0.85,
     tolerance: float = 1e-12,
-    max_rounds: int = 500,
-    rounds_per_check: int = 10,
+    max_rounds: int = 1000,
+    rounds_per_check: int = 3,
 ) -> DataFrame:
     """Weighted PageRank by power iteration.
 
@@ -55,6 +55,10 @@ def pagerank(
     to weight; nodes without out-edges spread theirs over all nodes; every node receives
     ``(1 - damping) / N``. Ranks sum to 1. Iteration stops when no rank moves by more than
     ``tolerance`` in a round. Columns: ``node``, ``rank``.
+
+    Each round reads the previous ranks twice (the edge join and the dangling mass), so
+    the plan doubles per uncheckpointed round; ranks are checkpointed every
+    ``rounds_per_check`` rounds to keep plans small.
     """
     nodes = cut_lineage(nodes.select("node").distinct())
     n = nodes.count()

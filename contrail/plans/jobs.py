@@ -9,56 +9,312 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from contrail.plans import reports
+from contrail.plans import approximate, delays, feed, fleet, network, quality, reports, traffic
 from contrail.sources.tables import AirlineTables
 
 # The year the yearly reports use when none is given: the last full year of the data.
 DEFAULT_YEAR = 2019
 
 
-def tables(spark: SparkSession, tables_dir: str) -> AirlineTables:
+def airline_tables(spark: SparkSession, tables_dir: str) -> AirlineTables:
     return AirlineTables(spark, tables_dir)
 
 
 def top_airports(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.top_airports(tables(spark, tables_dir).flights, DEFAULT_YEAR, 3)
+    return reports.top_airports(airline_tables(spark, tables_dir).flights, DEFAULT_YEAR, 3)
 
 
 def average_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = tables(spark, tables_dir)
+    t = airline_tables(spark, tables_dir)
     return reports.average_delay(t.flights, t.airlines, DEFAULT_YEAR)
 
 
 def popular_aircraft_by_carrier(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = tables(spark, tables_dir)
+    t = airline_tables(spark, tables_dir)
     return reports.popular_aircraft_by_carrier(t.flights, t.aircrafts, 5)
 
 
 def popular_aircraft(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = tables(spark, tables_dir)
+    t = airline_tables(spark, tables_dir)
     return reports.popular_aircraft(t.flights, t.aircrafts, t.airlines, 5)
 
 
 def flight_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.flight_dates(tables(spark, tables_dir).flights, DEFAULT_YEAR)
+    return reports.flight_dates(airline_tables(spark, tables_dir).flights, DEFAULT_YEAR)
 
 
 def rejected_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.rejected_dates(tables(spark, tables_dir).flights)
+    return reports.rejected_dates(airline_tables(spark, tables_dir).flights)
 
 
 def two_digit_year_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.two_digit_year_dates(tables(spark, tables_dir).flights, 17)
+    return reports.two_digit_year_dates(airline_tables(spark, tables_dir).flights, 17)
 
 
 def average_delay_by_carrier_code(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.average_delay_by_carrier_code(tables(spark, tables_dir).flights, DEFAULT_YEAR)
+    return reports.average_delay_by_carrier_code(airline_tables(spark, tables_dir).flights, DEFAULT_YEAR)
 
 
 def departures_by_airport(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.departures_by_airport(tables(spark, tables_dir).flights, DEFAULT_YEAR)
+    return reports.departures_by_airport(airline_tables(spark, tables_dir).flights, DEFAULT_YEAR)
 
 
 def report_lines_tsv(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = tables(spark, tables_dir)
+    t = airline_tables(spark, tables_dir)
     return reports.report_lines(t.flights, t.airlines, t.aircrafts, DEFAULT_YEAR)
+
+
+def flights_per_tail(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fleet.flights_per_tail(airline_tables(spark, tables_dir).flights)
+
+
+def shared_tails(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fleet.shared_tails(airline_tables(spark, tables_dir).flights)
+
+
+def fleet_type_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = airline_tables(spark, tables_dir)
+    return fleet.fleet_type_counts(t.flights, t.aircrafts)
+
+
+def popular_aircraft_by_carrier_per_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = airline_tables(spark, tables_dir)
+    return fleet.popular_aircraft_by_carrier_per_year(t.flights, t.aircrafts)
+
+
+def manufacturer_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = airline_tables(spark, tables_dir)
+    return fleet.manufacturer_share(t.flights, t.aircrafts)
+
+
+def busiest_tails(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fleet.busiest_tails(airline_tables(spark, tables_dir).flights, DEFAULT_YEAR, 10)
+
+
+def tail_rotation_delay_carryover(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fleet.tail_rotation_delay_carryover(airline_tables(spark, tables_dir).flights, DEFAULT_YEAR)
+
+
+def idle_aircraft(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = airline_tables(spark, tables_dir)
+    return fleet.idle_aircraft(t.flights, t.aircrafts)
+
+
+def unknown_tails(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = airline_tables(spark, tables_dir)
+    return fleet.unknown_tails(t.flights, t.aircrafts)
+
+
+def duplicate_tail_registrations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fleet.duplicate_tail_registrations(airline_tables(spark, tables_dir).aircrafts)
+
+
+def current_aircraft_registry(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fleet.current_aircraft_registry(airline_tables(spark, tables_dir).aircrafts)
+
+
+def busiest_routes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return traffic.busiest_routes(airline_tables(spark, tables_dir).flights, DEFAULT_YEAR, 10)
+
+
+def arrivals_by_airport(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return traffic.arrivals_by_airport(airline_tables(spark, tables_dir).flights, DEFAULT_YEAR)
+
+
+def airport_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return traffic.airport_traffic(airline_tables(spark, tables_dir).flights)
+
+
+def carrier_airport_departures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return traffic.carrier_airport_departures(airline_tables(spark, tables_dir).flights, DEFAULT_YEAR)
+
+
+def airport_departure_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return traffic.airport_departure_share(airline_tables(spark, tables_dir).flights, DEFAULT_YEAR)
+
+
+def top_airports_per_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return traffic.top_airports_per_year(airline_tables(spark, tables_dir).flights, 3)
+
+
+def year_over_year_departures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return traffic.year_over_year_departures(airline_tables(spark, tables_dir).flights)
+
+
+def daily_cumulative_departures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return traffic.daily_cumulative_departures(airline_tables(spark, tables_dir).flights, DEFAULT_YEAR)
+
+
+def departures_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return traffic.departures_rollup(airline_tables(spark, tables_dir).flights)
+
+
+def cancelled_flights_by_carrier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return traffic.cancelled_flights_by_carrier(airline_tables(spark, tables_dir).flights)
+
+
+def diverted_flights_by_carrier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return traffic.diverted_flights_by_carrier(airline_tables(spark, tables_dir).flights)
+
+
+def carrier_distance_flown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return traffic.carrier_distance_flown(airline_tables(spark, tables_dir).flights)
+
+
+def route_distance_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return traffic.route_distance_conflicts(airline_tables(spark, tables_dir).flights)
+
+
+def flight_number_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return traffic.flight_number_collisions(airline_tables(spark, tables_dir).flights)
+
+
+def average_delay_per_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = airline_tables(spark, tables_dir)
+    return delays.average_delay_per_year(t.flights, t.airlines)
+
+
+def monthly_average_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return delays.monthly_average_delay(airline_tables(spark, tables_dir).flights)
+
+
+def delay_distribution_by_carrier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return delays.delay_distribution_by_carrier(airline_tables(spark, tables_dir).flights, DEFAULT_YEAR)
+
+
+def flight_delay_minutes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return delays.flight_delay_minutes(airline_tables(spark, tables_dir).flights)
+
+
+def late_flight_rate_by_carrier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return delays.late_flight_rate_by_carrier(airline_tables(spark, tables_dir).flights, DEFAULT_YEAR)
+
+
+def delay_by_departure_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return delays.delay_by_departure_hour(airline_tables(spark, tables_dir).flights, DEFAULT_YEAR)
+
+
+def delay_by_origin(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return delays.delay_by_origin(airline_tables(spark, tables_dir).flights, DEFAULT_YEAR)
+
+
+def route_average_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return delays.route_average_delay(airline_tables(spark, tables_dir).flights, DEFAULT_YEAR)
+
+
+def carrier_delay_rank_per_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return delays.carrier_delay_rank_per_year(airline_tables(spark, tables_dir).flights)
+
+
+def delay_percentiles_by_carrier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return delays.delay_percentiles_by_carrier(airline_tables(spark, tables_dir).flights, DEFAULT_YEAR)
+
+
+def overnight_schedules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return delays.overnight_schedules(airline_tables(spark, tables_dir).flights)
+
+
+def delay_hour_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return delays.delay_hour_regression(airline_tables(spark, tables_dir).flights, DEFAULT_YEAR)
+
+
+def yearly_delay_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return delays.yearly_delay_trend(airline_tables(spark, tables_dir).flights)
+
+
+def profile_flights_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.profile_flights_columns(airline_tables(spark, tables_dir).flights)
+
+
+def airline_code_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.airline_code_conflicts(airline_tables(spark, tables_dir).airlines)
+
+
+def unknown_carriers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = airline_tables(spark, tables_dir)
+    return quality.unknown_carriers(t.flights, t.airlines)
+
+
+def duplicate_flight_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.duplicate_flight_rows(airline_tables(spark, tables_dir).flights)
+
+
+def date_format_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.date_format_profile(airline_tables(spark, tables_dir).flights)
+
+
+def clock_format_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.clock_format_profile(airline_tables(spark, tables_dir).flights)
+
+
+def typed_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.typed_flights(airline_tables(spark, tables_dir).flights)
+
+
+def ingest_flight_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feed.ingest_flight_lines(airline_tables(spark, tables_dir).flight_lines)
+
+
+def quarantine_flight_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feed.quarantine_flight_lines(airline_tables(spark, tables_dir).flight_lines)
+
+
+def upsert_flight_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = airline_tables(spark, tables_dir)
+    return feed.upsert_flight_corrections(t.flights, t.flight_lines)
+
+
+def redelivered_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feed.redelivered_files(airline_tables(spark, tables_dir).flight_lines)
+
+
+def feed_file_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feed.feed_file_summary(airline_tables(spark, tables_dir).flight_lines)
+
+
+def late_flight_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feed.late_flight_lines(airline_tables(spark, tables_dir).flight_lines)
+
+
+def approx_distinct_tails_per_carrier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approximate.approx_distinct_tails_per_carrier(airline_tables(spark, tables_dir).flights)
+
+
+def approx_median_delay_by_carrier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approximate.approx_median_delay_by_carrier(airline_tables(spark, tables_dir).flights, DEFAULT_YEAR)
+
+
+def approx_top_airports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approximate.approx_top_airports(airline_tables(spark, tables_dir).flights, DEFAULT_YEAR)
+
+
+def sampled_average_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approximate.sampled_average_delay(airline_tables(spark, tables_dir).flights, DEFAULT_YEAR)
+
+
+def approx_delay_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approximate.approx_delay_histogram(airline_tables(spark, tables_dir).flights, DEFAULT_YEAR)
+
+
+def approx_distinct_origins_per_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approximate.approx_distinct_origins_per_year(airline_tables(spark, tables_dir).flights)
+
+
+def approx_distinct_routes_per_carrier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approximate.approx_distinct_routes_per_carrier(airline_tables(spark, tables_dir).flights)
+
+
+def tail_sharing_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return network.tail_sharing_groups(airline_tables(spark, tables_dir).flights)
+
+
+def airport_network_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return network.airport_network_rank(airline_tables(spark, tables_dir).flights)
+
+
+def airport_hops_from_origin(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hops from the year's busiest departure airport (the start is read from the data)."""
+    flights = airline_tables(spark, tables_dir).flights
+    busiest = reports.top_airports(flights, DEFAULT_YEAR, 1).first()
+    start = busiest["origin"] if busiest else ""
+    return network.airport_hops_from_origin(flights, start, DEFAULT_YEAR)

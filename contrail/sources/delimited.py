@@ -54,7 +54,7 @@ def split_fields(
     """Pick fields by 0-based position from each line; drop lines too short for them."""
     parts = F.split(F.col(line_column), re.escape(delimiter), -1)
     last = max(pos for pos, _ in fields)
-    return lines.where(F.size(parts) > last).select(*[parts[pos].alias(name) for pos, name in fields])
+    return lines.where(F.size(parts) > last).select(*[F.get(parts, pos).alias(name) for pos, name in fields])
 
 
 def read_delimited(

@@ -50,7 +50,7 @@ def data_lines(lines: DataFrame) -> DataFrame:
 
 def parsed_fields(fields: Column) -> list[Column]:
     """The twelve flights fields of a split line, named in table order, as text."""
-    return [fields[i].alias(name) for i, name in enumerate(FLIGHT_FIELDS)]
+    return [F.get(fields, i).alias(name) for i, name in enumerate(FLIGHT_FIELDS)]
 
 
 def valid_feed_rows(lines: DataFrame, keep: tuple[str, ...] = FEED_KEY) -> DataFrame:
