@@ -43,9 +43,14 @@ def with_fields(lines: DataFrame) -> DataFrame:
     return lines.withColumn("text", text).withColumn("fields", F.split(F.col("text"), ",", -1))
 
 
+def split_data_lines(lines: DataFrame) -> DataFrame:
+    """Data lines (header excluded) with their ``text`` and ``fields``, deliveries as given."""
+    return with_fields(lines.where(F.col("line_no") != 1))
+
+
 def data_lines(lines: DataFrame) -> DataFrame:
     """Split data lines (header excluded) of the earliest delivery of every file."""
-    return with_fields(earliest_delivery(lines).where(F.col("line_no") != 1))
+    return split_data_lines(earliest_delivery(lines))
 
 
 def parsed_fields(fields: Column) -> list[Column]:
@@ -53,15 +58,13 @@ def parsed_fields(fields: Column) -> list[Column]:
     return [F.get(fields, i).alias(name) for i, name in enumerate(FLIGHT_FIELDS)]
 
 
-def valid_feed_rows(lines: DataFrame, keep: tuple[str, ...] = FEED_KEY) -> DataFrame:
-    """One row per valid data line: ``keep`` columns and the twelve fields as split."""
-    split = data_lines(lines)
+def valid_rows_of(split: DataFrame, keep: tuple[str, ...] = FEED_KEY) -> DataFrame:
+    """The valid lines of already split data lines: ``keep`` columns and the twelve fields."""
     return split.where(F.size("fields") >= MIN_FIELDS).select(*keep, *parsed_fields(F.col("fields")))
 
 
-def invalid_feed_lines(lines: DataFrame) -> DataFrame:
-    """One row per data line with fewer than twelve fields, with its field count and reason."""
-    split = data_lines(lines)
+def invalid_lines_of(split: DataFrame) -> DataFrame:
+    """The invalid lines of already split data lines, with field count and reason."""
     return split.where(F.size("fields") < MIN_FIELDS).select(
         "file_name",
         "line_no",
@@ -69,3 +72,13 @@ def invalid_feed_lines(lines: DataFrame) -> DataFrame:
         F.size("fields").cast("int").alias("n_fields"),
         F.when(F.col("text") == "", F.lit("blank")).otherwise(F.lit("short")).alias("reason"),
     )
+
+
+def valid_feed_rows(lines: DataFrame, keep: tuple[str, ...] = FEED_KEY) -> DataFrame:
+    """One row per valid data line: ``keep`` columns and the twelve fields as split."""
+    return valid_rows_of(data_lines(lines), keep)
+
+
+def invalid_feed_lines(lines: DataFrame) -> DataFrame:
+    """One row per data line with fewer than twelve fields, with its field count and reason."""
+    return invalid_lines_of(data_lines(lines))
