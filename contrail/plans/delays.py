@@ -152,3 +152,70 @@ def yearly_delay_trend(flights: DataFrame) -> DataFrame:
         F.count(F.lit(1)).cast("int").alias("years"),
         F.regr_slope("mean", F.col("flight_year").cast("double")).alias("slope"),
     )
+
+
+def monthly_mean_delay(flights: DataFrame) -> DataFrame:
+    """Exact (not truncated) mean delay per carrier and month, with the month index ``t``.
+
+    ``t`` counts months from year 0 (``12 * year + month - 1``), so consecutive months differ
+    by one across year ends.
+    """
+    year, month = iso_year_month("flight_date")
+    kept = flights.where(is_present("sched_dep")).select(
+        blank("carrier_code").alias("carrier_code"), year.alias("year"), month.alias("month"), flight_delay().alias("delay")
+    )
+    monthly = (
+        kept.where(F.col("year").isNotNull())
+        .groupBy("carrier_code", "year", "month")
+        .agg((F.sum("delay") / F.count(F.lit(1))).alias("mean"))
+    )
+    return monthly.withColumn("t", (F.col("year") * 12 + F.col("month") - 1).cast("double"))
+
+
+def delay_forecast_by_carrier(flights: DataFrame, horizon: int = 12) -> DataFrame:
+    """Each carrier's monthly mean delay forecast for the ``horizon`` months after the data ends.
+
+    The model is an additive decomposition fitted per carrier: a least-squares line through
+    its monthly means over the month index, plus a calendar-month offset, the mean residual
+    of the carrier's past months with that calendar month (0 for a month it never flew).
+    A carrier with one month of history gets a flat line. The data ends at the last month
+    any carrier flew. Everything is a grouped aggregate over at most one row per carrier
+    and month, so the fit costs one pass over the flights and two small shuffles.
+
+    Columns: ``carrier_code``, ``year``, ``month``, ``forecast_delay_minutes``,
+    ``trend_per_month`` and ``history_months``.
+    """
+    monthly = monthly_mean_delay(flights)
+    lines = monthly.groupBy("carrier_code").agg(
+        F.count(F.lit(1)).cast("int").alias("history_months"),
+        F.coalesce(F.regr_slope("mean", "t"), F.lit(0.0)).alias("trend_per_month"),
+        F.avg("mean").alias("_mean_y"),
+        F.avg("t").alias("_mean_t"),
+    )
+    lines = lines.withColumn("_intercept", F.col("_mean_y") - F.col("trend_per_month") * F.col("_mean_t"))
+    fitted = F.col("_intercept") + F.col("trend_per_month") * F.col("t")
+    offsets = (
+        monthly.join(lines, "carrier_code")
+        .groupBy("carrier_code", "month")
+        .agg(F.avg(F.col("mean") - fitted).alias("_offset"))
+    )
+    # The last month of the data, as a scalar subquery evaluated once by Spark.
+    end = monthly.agg(F.max("t").cast("int")).scalar()
+    future = lines.select(
+        "carrier_code",
+        "trend_per_month",
+        "history_months",
+        "_intercept",
+        F.explode(F.sequence(end + 1, end + int(horizon))).alias("t"),
+    ).withColumn("t", F.col("t").cast("double"))
+    future = future.withColumn("year", F.floor(F.col("t") / 12).cast("int")).withColumn(
+        "month", (F.col("t") - F.col("year") * 12 + 1).cast("int")
+    )
+    return future.join(offsets, ["carrier_code", "month"], "left").select(
+        "carrier_code",
+        "year",
+        "month",
+        (fitted + F.coalesce("_offset", F.lit(0.0))).alias("forecast_delay_minutes"),
+        "trend_per_month",
+        "history_months",
+    )

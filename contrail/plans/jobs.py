@@ -318,3 +318,8 @@ def airport_hops_from_origin(spark: SparkSession, tables_dir: str) -> DataFrame:
     busiest = reports.top_airports(flights, DEFAULT_YEAR, 1).first()
     start = busiest["origin"] if busiest else ""
     return network.airport_hops_from_origin(flights, start, DEFAULT_YEAR)
+
+
+def delay_forecast_by_carrier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Twelve months of forecast mean delay per carrier after the data ends."""
+    return delays.delay_forecast_by_carrier(airline_tables(spark, tables_dir).flights, 12)

@@ -134,3 +134,25 @@ def test_tail_sharing_groups_match_union_find(spark):
         groups.setdefault(find(c), []).append(c)
     expected = {c: (min(g), len(g)) for g in groups.values() for c in g}
     assert got == expected
+
+
+def test_delay_forecast_matches_numpy_decomposition(spark, data_root):
+    from contrail.plans import delays
+
+    flights = flights_at(spark, data_root, "odd")
+    monthly = delays.monthly_mean_delay(flights).toPandas()
+    got = delays.delay_forecast_by_carrier(flights, horizon=6).toPandas()
+    end = int(monthly["t"].max())
+    assert len(got) == 6 * monthly["carrier_code"].nunique()
+    for code, hist in monthly.groupby("carrier_code"):
+        t, y = hist["t"].to_numpy(), hist["mean"].to_numpy()
+        slope, intercept = np.polyfit(t, y, 1) if len(t) > 1 else (0.0, y.mean())
+        resid = y - (intercept + slope * t)
+        offset = {m: resid[hist["month"].to_numpy() == m].mean() for m in set(hist["month"])}
+        rows = got[got["carrier_code"] == code].sort_values(["year", "month"])
+        for k, r in enumerate(rows.itertuples(), start=1):
+            future = end + k
+            assert (r.year, r.month) == (future // 12, future % 12 + 1)
+            expected = intercept + slope * future + offset.get(r.month, 0.0)
+            assert abs(r.forecast_delay_minutes - expected) < 1e-6 * max(1.0, abs(expected)), (code, r)
+        assert r.history_months == len(t)
