@@ -1,7 +1,7 @@
 """Clock text and delay arithmetic.
 
-Clocks are ``H:M:S`` text. The delay reports read them the lenient way the original jobs
-did, which distorts some statistics on purpose:
+Clocks are ``H:M:S`` text. The delay reports read them leniently, which distorts some
+statistics on purpose so that figures stay comparable from run to run:
 
 * a clock that does not split into exactly three tokens counts as 0 minutes, so a missing
   scheduled arrival turns the whole actual arrival time into delay;
@@ -32,8 +32,8 @@ def clock_tokens(clock: Column | str) -> Column:
 
 
 def _token_int(token: Column) -> Column:
-    # The original jobs failed on a three-token clock whose hour or minute is no integer;
-    # raise the same way instead of silently reading it as a number.
+    # A three-token clock whose hour or minute is no integer is a data error: raise
+    # instead of silently reading it as a number.
     return F.when(token.rlike(INTEGER_TOKEN_PATTERN), token.cast("int")).otherwise(
         F.raise_error(F.concat(F.lit("clock token is not an integer: '"), token, F.lit("'")))
     )
@@ -46,7 +46,7 @@ def clock_minutes(clock: Column | str) -> Column:
 
     Three tokens means exactly two colons once trailing colons are dropped; the first two
     tokens are cut out with ``substring_index``. This reads each clock once with plain
-    string functions instead of building a token array per reference, which keeps the
+    string functions instead of building a token array for every use, which keeps the
     four-clock delay expression small enough for compiled code (about five times faster
     than splitting).
     """

@@ -1,6 +1,6 @@
 """Tolerant reader for delimited text files with a header line.
 
-The files are read the way the original jobs read them: split at every delimiter with no
+The files are read leniently: split at every delimiter with no
 quote handling or trimming, the header line of each file skipped, empty fields kept as ''
 and a line dropped only when it has too few fields to reach the last selected position.
 That makes validity depend on the selected positions, so each report scans with its own
