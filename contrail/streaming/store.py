@@ -63,6 +63,20 @@ class BatchStore:
             return []
         return sorted({int(m.group(1)) for f in df.inputFiles() if (m := _BATCH_DIR.search(f))})
 
+    def has_batch(self, spark: SparkSession, batch_id: int) -> bool:
+        try:
+            spark.read.schema(self.schema).parquet(self.path(batch_id))
+        except AnalysisException:
+            return False
+        return True
+
     def latest_before(self, spark: SparkSession, batch_id: int) -> int | None:
+        """The newest batch before ``batch_id``.
+
+        Micro-batch ids are consecutive, so the previous batch is looked up directly; the
+        folder listing, which grows with the batches, is only the fallback.
+        """
+        if batch_id > 0 and self.has_batch(spark, batch_id - 1):
+            return batch_id - 1
         earlier = [b for b in self.batches(spark) if b < batch_id]
         return earlier[-1] if earlier else None

@@ -155,3 +155,20 @@ def test_watermark_drops_days_far_behind(spark, tmp_path):
 def test_ingest_keys_are_unique_per_line(spark):
     df = ingest_flight_lines(lines_frame(spark, deliveries()))
     assert df.count() == df.select("file_name", "line_no").distinct().count()
+
+
+def test_compacted_snapshot_equals_the_merged_view(spark, tmp_path):
+    from contrail.streaming.outputs import FlightChanges
+
+    rows = deliveries()
+    landing, root = str(tmp_path / "landing"), str(tmp_path / "upsert")
+    land_each(spark, rows, landing)
+    jobs.run_upsert(spark, landing, root)
+    flights = spark.createDataFrame(
+        [(1, "XX", "12", "2019-10-30", "AAA", "BBB", "N1", "10:00:00", "12:00:00", "", "", "300")], FLIGHTS_SCHEMA
+    )
+    changes = FlightChanges(f"{root}/changes")
+    snapshot = str(tmp_path / "snapshot")
+    changes.compact(flights, snapshot)
+    merged = sorted(map(tuple, changes.merged_flights(flights).collect()), key=repr)
+    assert sorted(map(tuple, spark.read.parquet(snapshot).collect()), key=repr) == merged
