@@ -170,14 +170,13 @@ def current_aircraft_registry(aircrafts: DataFrame) -> DataFrame:
     """
     tie_break = ["model", "manufacturer", "aircraft_type", "status", "year", "engine_type", "aircraft_category", "issue_date"]
     rows = aircrafts.select(*AIRCRAFT_FIELDS).distinct()
-    w = Window.partitionBy("tail_number").orderBy(
-        _issue_date("issue_date").desc_nulls_last(), *[F.col(c).desc_nulls_last() for c in tie_break]
+    # Structs compare field by field with nulls lowest, so the greatest struct is the pick.
+    ranked = F.struct(_issue_date("issue_date").alias("_issued"), *[F.col(c) for c in tie_break])
+    picked = rows.groupBy("tail_number").agg(
+        F.max(ranked).alias("_best"), F.count(F.lit(1)).alias("registrations")
     )
-    return (
-        rows.withColumn("_pick", F.row_number().over(w))
-        .withColumn("registrations", F.count(F.lit(1)).over(Window.partitionBy("tail_number")))
-        .where(F.col("_pick") == 1)
-        .select(*AIRCRAFT_FIELDS, "registrations")
+    return picked.select(
+        *[F.col(c) if c == "tail_number" else F.col("_best")[c].alias(c) for c in AIRCRAFT_FIELDS], "registrations"
     )
 
 
