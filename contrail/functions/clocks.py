@@ -18,7 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-INTEGER_TOKEN_PATTERN = r"^[+-]?[0-9]+$"
+# Three tokens after trailing colons are dropped, the first two (hours, minutes) integers.
+THREE_TOKEN_CLOCK_PATTERN = r"^[+-]?[0-9]+:[+-]?[0-9]+:[^:]*$"
 
 
 def _col(c: Column | str) -> Column:
@@ -31,30 +32,27 @@ def clock_tokens(clock: Column | str) -> Column:
     return F.split(trimmed, ":", -1)
 
 
-def _token_int(token: Column) -> Column:
-    # A three-token clock whose hour or minute is no integer is a data error: raise
-    # instead of silently reading it as a number.
-    return F.when(token.rlike(INTEGER_TOKEN_PATTERN), token.cast("int")).otherwise(
-        F.raise_error(F.concat(F.lit("clock token is not an integer: '"), token, F.lit("'")))
-    )
-
-
 def clock_minutes(clock: Column | str) -> Column:
     """Minutes of a clock: ``60 * hours + minutes`` with exactly three tokens, else 0.
 
     ``'08:10:59'`` is 490, ``'10:30:00:'`` 630, ``'10:30'`` and ``'10:30:'`` 0, ``''`` 0.
 
-    Three tokens means exactly two colons once trailing colons are dropped; the first two
-    tokens are cut out with ``substring_index``. This reads each clock once with plain
-    string functions instead of building a token array for every use, which keeps the
-    four-clock delay expression small enough for compiled code (about five times faster
-    than splitting).
+    One regular expression checks the shape and both integer tokens; the tokens are then cut
+    out with ``substring_index``. Each clock is read once with plain string functions
+    rather than split into an array for every use, which keeps the four-clock delay
+    expression small enough for compiled code.
     """
     trimmed = F.rtrim(F.coalesce(_col(clock), F.lit("")), F.lit(":"))
     colons = F.length(trimmed) - F.length(F.replace(trimmed, F.lit(":"), F.lit("")))
     hours = F.substring_index(trimmed, ":", 1)
     minutes = F.substring_index(F.substring_index(trimmed, ":", 2), ":", -1)
-    return F.when(colons == 2, _token_int(hours) * 60 + _token_int(minutes)).otherwise(F.lit(0))
+    return (
+        F.when(trimmed.rlike(THREE_TOKEN_CLOCK_PATTERN), hours.cast("int") * 60 + minutes.cast("int"))
+        # Three tokens whose hour or minute is no integer are a data error: raise instead
+        # of silently reading the clock as a number.
+        .when(colons == 2, F.raise_error(F.concat(F.lit("clock token is not an integer: '"), trimmed, F.lit("'"))))
+        .otherwise(F.lit(0))
+    )
 
 
 def clock_shape(clock: Column | str) -> Column:

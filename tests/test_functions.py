@@ -75,3 +75,11 @@ def test_iso_date_prefix_and_kinds(spark):
     assert prefixes == [datetime.date(2019, 3, 17), datetime.date(2019, 3, 17), None, None, None, None, None]
     kinds = [r[0] for r in df.select(date_text_kind("v")).collect()]
     assert kinds == ["iso", "year_prefix", "year_prefix", "day_month_year", "empty", "empty", "other"]
+
+
+def test_a_three_token_clock_that_is_not_numeric_raises(spark):
+    import pytest
+
+    df = one_column(spark, ["1a:00:00"])  # a made-up corrupted clock
+    with pytest.raises(Exception, match="not an integer"):
+        df.select(clock_minutes("v")).collect()
