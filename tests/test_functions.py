@@ -83,3 +83,18 @@ def test_a_three_token_clock_that_is_not_numeric_raises(spark):
     df = one_column(spark, ["1a:00:00"])  # a made-up corrupted clock
     with pytest.raises(Exception, match="not an integer"):
         df.select(clock_minutes("v")).collect()
+
+
+def test_more_year_prefixes(spark):
+    got = [r[0] for r in one_column(spark, ["1997", "0097-01", "1/1/7"]).select(year_of("v"), two_digit_year("v")).collect()]
+    assert got == [1997, 97, None]
+
+
+def test_malformed_three_token_clocks_raise(spark):
+    import pytest
+
+    for clock in ["10::00", "ab:10:00", " 8:10:00"]:  # made-up corrupted clocks
+        with pytest.raises(Exception, match="not an integer"):
+            one_column(spark, [clock]).select(clock_minutes("v")).collect()
+    ok = [r[0] for r in one_column(spark, ["08:10:59", "8:5:0", "99:99:zz"]).select(clock_minutes("v")).collect()]
+    assert ok == [490, 485, 6039]
