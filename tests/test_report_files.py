@@ -33,3 +33,15 @@ def test_written_reports_round_trip(spark, data_root, tmp_path):
         expected = [r.line for r in sorted((r for r in listed if r.report == name), key=lambda r: r.line_no)]
         assert read_text(path) == expected, name
         assert expected, name
+
+
+def test_typed_table_round_trip(spark, data_root, tmp_path):
+    from contrail.plans import quality
+
+    flights = AirlineTables(spark, f"{data_root}/odd").flights
+    typed = quality.typed_flights(flights)
+    path = str(tmp_path / "typed")
+    quality.write_typed_flights(typed, path)
+    back = spark.read.parquet(path).select(*typed.columns)
+    assert typed.count() == flights.select("flight_id").distinct().count()
+    assert back.exceptAll(typed).count() == 0 and typed.exceptAll(back).count() == 0
