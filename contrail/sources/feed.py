@@ -12,9 +12,10 @@ lines, blank lines included, go to quarantine.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from contrail.operators.joins import broadcast_if_small
 from contrail.sources.tables import FLIGHT_FIELDS
 
 MIN_FIELDS = len(FLIGHT_FIELDS)
@@ -30,11 +31,13 @@ def earliest_delivery(lines: DataFrame) -> DataFrame:
     """Lines of each file name's earliest delivery only.
 
     All lines of one delivery share ``ingest_ts``, so the earliest delivery is the set of
-    lines at the minimum ``ingest_ts`` of the name. The window shuffles lines by file name
-    once; a file holds at most a few thousand lines, so no group is large.
+    lines at the minimum ``ingest_ts`` of the name. The minimum is an aggregate (combined
+    per task, one row per file name) joined back on (file name, delivery time): broadcast
+    when the list of files is small, otherwise a shuffle join whose key also spreads the
+    many deliveries of one often re-delivered name over tasks.
     """
-    first = F.min("ingest_ts").over(Window.partitionBy("file_name"))
-    return lines.withColumn("_first_ts", first).where(F.col("ingest_ts") == F.col("_first_ts")).drop("_first_ts")
+    firsts = lines.groupBy("file_name").agg(F.min("ingest_ts").alias("ingest_ts"))
+    return lines.join(broadcast_if_small(firsts), ["file_name", "ingest_ts"]).select(*lines.columns)
 
 
 def with_fields(lines: DataFrame) -> DataFrame:
