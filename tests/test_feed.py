@@ -172,3 +172,16 @@ def test_compacted_snapshot_equals_the_merged_view(spark, tmp_path):
     changes.compact(flights, snapshot)
     merged = sorted(map(tuple, changes.merged_flights(flights).collect()), key=repr)
     assert sorted(map(tuple, spark.read.parquet(snapshot).collect()), key=repr) == merged
+
+
+def test_a_delivery_split_over_two_batches_is_taken_whole(spark, tmp_path):
+    root = str(tmp_path / "job")
+    rows = deliveries()
+    first_file = [r for r in rows if r[4] == T0]
+    copy = [r for r in rows if r[4] == T0 + datetime.timedelta(days=2)]
+    handler = DeliveredFeed(f"{root}/state", [ParsedRows(f"{root}/parsed")])
+    handler(lines_frame(spark, first_file[:2]), 0)
+    handler(lines_frame(spark, first_file[2:] + copy), 1)
+    got = sorted((r.file_name, r.line_no) for r in ParsedRows(f"{root}/parsed").read_rows(spark).collect())
+    expected = sorted((r.file_name, r.line_no) for r in ingest_flight_lines(lines_frame(spark, first_file)).collect())
+    assert got == expected and len(got) == 2
