@@ -5,7 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contrail.llm import fingerprints, line_dedup, mixing, packing, quality, secrets, toxicity, vector_search
+from contrail.llm import (
+    fingerprints,
+    line_dedup,
+    mixing,
+    near_duplicates,
+    packing,
+    quality,
+    secrets,
+    toxicity,
+    vector_search,
+)
 from contrail.operators.lineage import cut_lineage
 
 
@@ -28,6 +38,11 @@ def toxicity_severity(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def near_duplicates_by_word_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, its group of documents with nearly the same word pairs."""
+    return near_duplicates.near_duplicate_groups(read_table(spark, tables_dir, "documents"), size=2)
+
+
 def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five nearest vectors of every fiftieth vector."""
     return vector_search.nearest_of_every_nth(read_table(spark, tables_dir, "embeddings"))
