@@ -180,9 +180,9 @@ def drop_repeated_lines(docs: DataFrame, index: LineIndex) -> DataFrame:
             columns = [batch["document"], pa.array(kept, pa.string()), pa.array(before), pa.array(dropped)]
             yield pa.record_batch(columns, ["document", "kept", "n_lines", "n_dropped"])
 
-    rows = docs.select(F.struct("*").alias("document"), F.col("doc_id").cast("long"), "text")
+    rows = docs.select(F.struct("*").alias("document"), F.col("doc_id").cast("long"))
     schema = f"document {rows.schema['document'].dataType.simpleString()}, kept string, n_lines long, n_dropped long"
-    return rows.join(index.repeats(), "doc_id", "left").select("document", "text", "keys").mapInArrow(drop, schema)
+    return rows.join(index.repeats(), "doc_id", "left").select("document", "document.text", "keys").mapInArrow(drop, schema)
 
 
 def deduplicated_lines(docs: DataFrame, least_documents: int = 5, least_chars: int = 40) -> DataFrame:
