@@ -12,6 +12,7 @@ from contrail.llm import (
     near_duplicates,
     packing,
     quality,
+    repeated_passages,
     secrets,
     toxicity,
     vector_search,
@@ -43,6 +44,12 @@ def near_duplicates_by_word_pairs(spark: SparkSession, tables_dir: str) -> DataF
     return near_duplicates.near_duplicate_groups(read_table(spark, tables_dir, "documents"), size=2)
 
 
+def repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, what is left without the byte strings of 400 that occur elsewhere as well."""
+    docs = read_table(spark, tables_dir, "documents")
+    return repeated_passages.digest_of_kept(repeated_passages.without_repeated_passages(docs))
+
+
 def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five nearest vectors of every fiftieth vector."""
     return vector_search.nearest_of_every_nth(read_table(spark, tables_dir, "embeddings"))

@@ -1,4 +1,4 @@
-"""Word shingles as 64-bit hashes."""
+"""Spans of bytes and word shingles as 64-bit hashes."""
 
 from __future__ import annotations
 
@@ -29,17 +29,26 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ x >> np.uint64(31)
 
 
+class SpanHashes:
+    """Hashes of any spans of ``data`` (bytes as ``uint8``), two look-ups each."""
+
+    def __init__(self, data: np.ndarray) -> None:
+        up, self.down = _power_table(len(data) + 1)
+        self.sums = np.zeros(len(data) + 1, dtype=np.uint64)
+        np.cumsum(VALUES[data] * up[: len(data)], out=self.sums[1:])
+
+    def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """The hashes from ``starts`` to before ``ends``; equal spans of equal length agree."""
+        return mix((self.sums[ends] - self.sums[starts]) * self.down[starts])
+
+
 def word_hashes(text: str) -> np.ndarray:
     """The hashes of a text's words in order, with A-Z lower-cased; ASCII white space divides words."""
     data = np.frombuffer(text.encode("utf-8", "surrogatepass"), np.uint8)
     blank = np.ones(len(data) + 2, dtype=bool)
     blank[1:-1] = BLANK[data]
     edges = np.flatnonzero(blank[1:] != blank[:-1])
-    starts, ends = edges[::2], edges[1::2]
-    up, down = _power_table(len(data) + 1)
-    sums = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum(VALUES[LOWER[data]] * up[: len(data)], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * down[starts])
+    return SpanHashes(LOWER[data]).of(edges[::2], edges[1::2])
 
 
 def shingle_set(text: str | None, size: int) -> np.ndarray:
