@@ -7,7 +7,7 @@ of bins meet in a bucket. There they are compared with a centre, not with each o
 link is confirmed on the full sets.
 
 A star can miss a link between two documents that are both too far from the centre. So buckets
-whose members are not yet in one component get further centres, twice as many each time, until
+whose members are not yet in one component get further centres, eight times as many each time, until
 every member has been one.
 """
 
@@ -121,9 +121,8 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) ->
     in_bands = placed.select("node", F.explode("bands").alias("band")).distinct()
     shared = in_bands.groupBy("band").count().where("count > 1").select("band")
     members = cut_lineage(number_within(cut_lineage(in_bands.join(shared, "band")), "band"))
-    same_id = drawn.select("doc_id").join(placed, "doc_id").where("node != doc_id").select(
-        F.col("doc_id").alias("a"), F.col("node").alias("b")
-    ).distinct()
+    versions = placed.groupBy("doc_id").agg(F.min("node").alias("a"), F.collect_set("node").alias("nodes"))
+    same_id = versions.where(F.size("nodes") > 1).select("a", F.explode("nodes").alias("b"))
     labels = _linked(docs, members, same_id, size, percent)
     component = F.coalesce("component", "node", "doc_id")
     found = placed.join(labels, "node", "left").select("doc_id", "n_shingles", component.alias("component_id"))
@@ -157,7 +156,7 @@ def _linked(docs: DataFrame, members: DataFrame, links: DataFrame, size: int, pe
         known = labels.select(F.col("node").alias("a"), F.col("component").alias("b"))
         labels = link_components(known.unionByName(confirmed(pairs, sets, percent)))
         members = members.select("band", "node", "position")
-        done, centres = done + centres, centres * 2
+        done, centres = done + centres, centres * 8
 
 
 def without_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:

@@ -6,8 +6,7 @@ strings get equal ranks without numbering them, and Spark sorts rank and positio
 
 Not every position is sorted. All strings of ``LENGTH`` bytes that share their smallest 32-byte
 hash form a run, and equal strings belong to runs of equal hashes. The first rounds therefore sort
-one pair per run (about one for 200 bytes): by its 32 bytes, by 216 bytes to either side, and by
-all the bytes the run covers. A run repeated as a whole needs no more work. Only the other runs,
+one pair per run (about one for 200 bytes): by its 32 bytes, then by all the bytes the run covers. A run repeated as a whole needs no more work. Only the other runs,
 at the edges of repeated passages, go through the last round position by position.
 """
 
@@ -26,7 +25,6 @@ from contrail.operators.lineage import cut_lineage
 
 LENGTH = 400
 SEED = 32
-HALF = (LENGTH - SEED) // 2
 WIDTH = LENGTH - SEED + 1
 
 
@@ -38,8 +36,6 @@ class Runs:
     first: np.ndarray
     last: np.ndarray
     seed: np.ndarray
-    left: np.ndarray
-    right: np.ndarray
     whole: np.ndarray
     twice: np.ndarray
 
@@ -47,9 +43,8 @@ class Runs:
 def runs_of(data: bytes) -> Runs | None:
     """The runs of a text of at least ``LENGTH`` bytes.
 
-    ``left`` and ``right`` are the longer hashes around a run's seed: every string of the run holds
-    one of these spans. 0 stands for a span that the text cuts off. ``twice`` marks runs that hold
-    their seed more than once, which may repeat a string within themselves.
+    ``twice`` marks runs that hold their seed more than once, which may repeat a string within
+    themselves.
     """
     if len(data) < LENGTH:
         return None
@@ -64,13 +59,8 @@ def runs_of(data: bytes) -> Runs | None:
     first = np.flatnonzero(np.concatenate([[True], least[1:] != least[:-1]]))
     last = np.append(first[1:], count) - 1
     seed = least[first]
-    places = [np.flatnonzero(seeds[a : b + WIDTH] == s) for a, b, s in zip(first, last, seed)]
-    at = first + np.array([p[0] for p in places])
-    from_left, to_right = np.maximum(at - HALF, 0), np.minimum(at + SEED + HALF, len(data))
-    left = np.where(at >= HALF, hashes.of(from_left, at + SEED), np.uint64(0))
-    right = np.where(at + SEED + HALF <= len(data), hashes.of(at, to_right), np.uint64(0))
-    twice = np.array([len(p) > 1 for p in places])
-    return Runs(hashes, first, last, seed, left, right, hashes.of(first, last + LENGTH), twice)
+    twice = np.array([np.count_nonzero(seeds[a : b + WIDTH] == s) > 1 for a, b, s in zip(first, last, seed)])
+    return Runs(hashes, first, last, seed, hashes.of(first, last + LENGTH), twice)
 
 
 def _bytes(text: pa.StringScalar) -> bytes:
@@ -113,17 +103,12 @@ def _runs_to_look_at(runs: DataFrame) -> DataFrame:
     """
     alive = cut_lineage(repeated(runs, "seed"))
     totals = alive.groupBy("whole").agg(F.count("*").alias("copies"), F.min(F.struct("doc", "number")).alias("one"))
-    sides = alive.select(F.explode(F.array("left", "right")).alias("side")).where("side != 0")
-    shared = sides.groupBy("side").count().where("count > 1").select("side")
     ranked = cut_lineage(alive.join(totals, "whole"))
-    partly = ranked.where("copies = 1")
-    near = partly.select("doc", "number", F.explode(F.array("left", "right")).alias("side")).join(shared, "side")
-    open_runs = near.select("doc", "number").unionByName(partly.where("twice").select("doc", "number")).distinct()
-    open_runs = cut_lineage(open_runs.join(partly.select("doc", "number", "seed"), ["doc", "number"]))
-    partners = ranked.where("copies > 1").where(F.col("one") == F.struct("doc", "number"))
-    partners = partners.join(open_runs.select("seed").distinct(), "seed", "left_semi")
-    whole = ranked.where("copies > 1").select("doc", "number", F.lit(True).alias("whole"))
-    look = open_runs.select("doc", "number").unionByName(partners.select("doc", "number")).distinct()
+    partly, entire = ranked.where("copies = 1"), ranked.where("copies > 1")
+    partners = entire.where(F.col("one") == F.struct("doc", "number"))
+    partners = partners.join(partly.select("seed").distinct(), "seed", "left_semi")
+    look = partly.select("doc", "number").unionByName(partners.select("doc", "number"))
+    whole = entire.select("doc", "number", F.lit(True).alias("whole"))
     return whole.unionByName(look.withColumn("whole", F.lit(False)))
 
 
@@ -135,19 +120,21 @@ def without_repeated_passages(docs: DataFrame) -> DataFrame:
     ``n_removed``, ``n_spans`` (stretches removed) and ``kept`` (the bytes left). Each row counts
     as a document of its own, with or without an id.
     """
-    own = F.xxhash64("doc_id", "text").alias("doc")
-    texts = docs.select(own, F.col("doc_id").cast("long"), "text")
+    # The id first, so that the numbers compress well; the hash tells apart texts with the same id.
+    doc_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(0))
+    own = F.shiftleft(doc_id, 16).bitwiseOR(F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 16)))
+    texts = docs.select(own.alias("doc"), F.col("doc_id").cast("long"), "text")
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for doc, text in zip(batch["doc"].to_pylist(), batch["text"]):
                 if (runs := runs_of(_bytes(text))) is not None:
                     n = len(runs.seed)
-                    ranks = [pa.array(x.view(np.int64)) for x in (runs.seed, runs.left, runs.right, runs.whole)]
+                    ranks = [pa.array(x.view(np.int64)) for x in (runs.seed, runs.whole)]
                     columns = [pa.array(np.full(n, doc)), pa.array(np.arange(n, dtype=np.int32)), *ranks, pa.array(runs.twice)]
-                    yield pa.record_batch(columns, ["doc", "number", "seed", "left", "right", "whole", "twice"])
+                    yield pa.record_batch(columns, ["doc", "number", "seed", "whole", "twice"])
 
-    schema = "doc long, number int, seed long, left long, right long, whole long, twice boolean"
+    schema = "doc long, number int, seed long, whole long, twice boolean"
     chosen = cut_lineage(_runs_to_look_at(texts.select("doc", "text").mapInArrow(find, schema)))
     lists = chosen.groupBy("doc").agg(
         F.collect_list(F.when(F.col("whole"), F.col("number"))).alias("whole"),
