@@ -4,10 +4,12 @@ Prefix doubling ranks positions by a short prefix, drops those whose rank is uni
 the rest again by longer prefixes until the threshold is reached. A rank is a hash here, so equal
 strings get equal ranks without numbering them, and Spark sorts rank and position pairs.
 
-Not every position is sorted. All strings of ``LENGTH`` bytes that share their smallest 32-byte
-hash form a run, and equal strings belong to runs of equal hashes. The first rounds therefore sort
-one pair per run (about one for 200 bytes): by its 32 bytes, then by all the bytes the run covers. A run repeated as a whole needs no more work. Only the other runs,
-at the edges of repeated passages, go through the last round position by position.
+Not every position is sorted. Each string of ``LENGTH`` bytes is led by the smallest 32-byte hash
+among its first ``REACH`` places, and strings in a row with the same leader form a run, about one
+for 75 bytes. Equal strings have equal leaders at the same distance. The first rounds therefore
+sort one pair per run: by the 251 bytes from the leader on, which all its strings share, then by
+all the bytes it covers. A run repeated as a whole needs no more work. Only the other runs, at the
+edges of repeated passages, go through the last round position by position.
 """
 
 from __future__ import annotations
@@ -25,42 +27,38 @@ from contrail.operators.lineage import cut_lineage
 
 LENGTH = 400
 SEED = 32
-WIDTH = LENGTH - SEED + 1
+REACH = 150
 
 
 @dataclass(frozen=True)
 class Runs:
-    """The runs of one text: first and last string start, and the hashes at each length."""
+    """The runs of one text: first and last string start, hashes of what all share and of all."""
 
     hashes: SpanHashes
     first: np.ndarray
     last: np.ndarray
-    seed: np.ndarray
+    core: np.ndarray
     whole: np.ndarray
-    twice: np.ndarray
 
 
 def runs_of(data: bytes) -> Runs | None:
-    """The runs of a text of at least ``LENGTH`` bytes.
-
-    ``twice`` marks runs that hold their seed more than once, which may repeat a string within
-    themselves.
-    """
+    """The runs of a text; None if it has fewer than ``LENGTH`` bytes."""
     if len(data) < LENGTH:
         return None
     hashes = SpanHashes(np.frombuffer(data, np.uint8))
-    starts = np.arange(len(data) - SEED + 1)
-    seeds = hashes.of(starts, starts + SEED)
-    least, reach = seeds, 1
-    while reach * 2 <= WIDTH:
+    count = len(data) - LENGTH + 1
+    places = np.arange(count + REACH - 1)
+    # Half of the hash, then the place: the minimum tells the first place of the smallest hash.
+    low = np.uint64(0xFFFFFFFF)
+    least, reach = hashes.of(places, places + SEED) & ~low | places.astype(np.uint64), 1
+    while reach * 2 <= REACH:
         least, reach = np.minimum(least[:-reach], least[reach:]), reach * 2
-    rest, count = WIDTH - reach, len(seeds) - WIDTH + 1
-    least = np.minimum(least[:count], least[rest : rest + count])
+    least = np.minimum(least[:count], least[REACH - reach : REACH - reach + count])
     first = np.flatnonzero(np.concatenate([[True], least[1:] != least[:-1]]))
     last = np.append(first[1:], count) - 1
-    seed = least[first]
-    twice = np.array([np.count_nonzero(seeds[a : b + WIDTH] == s) > 1 for a, b, s in zip(first, last, seed)])
-    return Runs(hashes, first, last, seed, hashes.of(first, last + LENGTH), twice)
+    leader = (least[first] & low).astype(np.int64)
+    core = hashes.of(leader, leader + LENGTH - REACH + 1)
+    return Runs(hashes, first, last, core, hashes.of(first, last + LENGTH))
 
 
 def _bytes(text: pa.StringScalar) -> bytes:
@@ -68,7 +66,7 @@ def _bytes(text: pa.StringScalar) -> bytes:
 
 
 def repeated(rows: DataFrame, rank: str) -> DataFrame:
-    """The ``rows`` whose ``rank`` occurs more than once, and those marked ``twice``.
+    """The ``rows`` whose ``rank`` occurs more than once.
 
     Sorted by rank, a row is repeated when the one before or after it has the same. That needs no
     memory for a group, however many rows share a rank.
@@ -85,11 +83,11 @@ def repeated(rows: DataFrame, rank: str) -> DataFrame:
             same = np.zeros(len(ranks) + 1, dtype=bool)
             same[0] = before is not None and before == ranks[0]
             same[1:-1] = ranks[1:] == ranks[:-1]
-            keep = (same[1:] | same[:-1] | table["twice"].to_numpy())[:-1]
+            keep = (same[1:] | same[:-1])[:-1]
             yield from table.slice(0, len(ranks) - 1).filter(pa.array(keep)).to_batches()
             held = table.slice(len(ranks) - 1).to_batches()[0]
             before = ranks[-2] if len(ranks) > 1 else before
-        if held is not None and (held["twice"][0].as_py() or before == held[rank][0].as_py()):
+        if held is not None and before == held[rank][0].as_py():
             yield held
 
     return rows.repartition(rank).sortWithinPartitions(rank).mapInArrow(neighbours, rows.schema)
@@ -99,14 +97,14 @@ def _runs_to_look_at(runs: DataFrame) -> DataFrame:
     """``doc``, ``number`` and ``whole``: the runs that repeat as a whole, and those to go through.
 
     What goes through position by position are the runs that may repeat in part, and of each whole
-    run with the same seed one copy, for these to be compared with.
+    run with the same core one copy, for these to be compared with.
     """
-    alive = cut_lineage(repeated(runs, "seed"))
+    alive = cut_lineage(repeated(runs, "core"))
     totals = alive.groupBy("whole").agg(F.count("*").alias("copies"), F.min(F.struct("doc", "number")).alias("one"))
     ranked = cut_lineage(alive.join(totals, "whole"))
     partly, entire = ranked.where("copies = 1"), ranked.where("copies > 1")
     partners = entire.where(F.col("one") == F.struct("doc", "number"))
-    partners = partners.join(partly.select("seed").distinct(), "seed", "left_semi")
+    partners = partners.join(partly.select("core").distinct(), "core", "left_semi")
     look = partly.select("doc", "number").unionByName(partners.select("doc", "number"))
     whole = entire.select("doc", "number", F.lit(True).alias("whole"))
     return whole.unionByName(look.withColumn("whole", F.lit(False)))
@@ -129,12 +127,12 @@ def without_repeated_passages(docs: DataFrame) -> DataFrame:
         for batch in batches:
             for doc, text in zip(batch["doc"].to_pylist(), batch["text"]):
                 if (runs := runs_of(_bytes(text))) is not None:
-                    n = len(runs.seed)
-                    ranks = [pa.array(x.view(np.int64)) for x in (runs.seed, runs.whole)]
-                    columns = [pa.array(np.full(n, doc)), pa.array(np.arange(n, dtype=np.int32)), *ranks, pa.array(runs.twice)]
-                    yield pa.record_batch(columns, ["doc", "number", "seed", "whole", "twice"])
+                    n = len(runs.first)
+                    ranks = [pa.array(x.view(np.int64)) for x in (runs.core, runs.whole)]
+                    columns = [pa.array(np.full(n, doc)), pa.array(np.arange(n, dtype=np.int32)), *ranks]
+                    yield pa.record_batch(columns, ["doc", "number", "core", "whole"])
 
-    schema = "doc long, number int, seed long, whole long, twice boolean"
+    schema = "doc long, number int, core long, whole long"
     chosen = cut_lineage(_runs_to_look_at(texts.select("doc", "text").mapInArrow(find, schema)))
     lists = chosen.groupBy("doc").agg(
         F.collect_list(F.when(F.col("whole"), F.col("number"))).alias("whole"),
@@ -149,11 +147,11 @@ def without_repeated_passages(docs: DataFrame) -> DataFrame:
                 runs = runs_of(_bytes(text))
                 starts = np.concatenate([np.arange(runs.first[i], runs.last[i] + 1) for i in sorted(set(look))])
                 ranks = runs.hashes.of(starts, starts + LENGTH).view(np.int64)
-                columns = [np.full(len(starts), doc), starts.astype(np.int32), ranks, np.zeros(len(starts), dtype=bool)]
-                yield pa.record_batch([pa.array(c) for c in columns], ["doc", "start", "rank", "twice"])
+                columns = [np.full(len(starts), doc), starts.astype(np.int32), ranks]
+                yield pa.record_batch([pa.array(c) for c in columns], ["doc", "start", "rank"])
 
     looked = placed.join(lists.where(F.size("look") > 0), "doc").select("doc", "text", "look")
-    last_round = repeated(looked.mapInArrow(strings, "doc long, start int, rank long, twice boolean"), "rank")
+    last_round = repeated(looked.mapInArrow(strings, "doc long, start int, rank long"), "rank")
     starts = last_round.groupBy("doc").agg(F.collect_list("start").alias("starts"))
     found = placed.join(lists.select("doc", "whole"), "doc", "left").join(starts, "doc", "left")
     return found.select("doc_id", "text", "whole", "starts").mapInArrow(
