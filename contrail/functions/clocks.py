@@ -19,7 +19,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Three tokens after trailing colons are dropped, the first two (hours, minutes) integers.
-THREE_TOKEN_CLOCK_PATTERN = r"^[+-]?[0-9]+:[+-]?[0-9]+:[^:]*$"
+THREE_TOKEN_CLOCK_PATTERN = r"^[+-]?[0-9]+:[+-]?[0-9]+:[^:]*\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -91,7 +91,7 @@ def strict_clock_minutes(clock: Column | str) -> Column:
     """
     c = _col(clock)
     trimmed = F.rtrim(c, F.lit(":"))
-    shaped = trimmed.rlike(r"^[0-9]{1,2}:[0-9]{1,2}(:[0-9]{1,2})?$")
+    shaped = trimmed.rlike(r"^[0-9]{1,2}:[0-9]{1,2}(:[0-9]{1,2})?\z")
     t = F.split(trimmed, ":", -1)
     hours = t[0].cast("int")
     minutes = t[1].cast("int")

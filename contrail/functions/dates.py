@@ -8,13 +8,16 @@ yearly report shares.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A year prefix is four ASCII digits, or a sign followed by three ASCII digits.
 YEAR_PREFIX_PATTERN = r"^([0-9]{4}|[+-][0-9]{3})"
 # The last two characters of a date read as a two-digit year: two digits, or a sign and one digit.
-TWO_DIGIT_YEAR_PATTERN = r"^([0-9]{2}|[+-][0-9])$"
+TWO_DIGIT_YEAR_PATTERN = r"^([0-9]{2}|[+-][0-9])\z"
 # An ISO calendar date at the start of the text; year 0000 is not a calendar year.
 ISO_DATE_PREFIX_PATTERN = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
@@ -45,7 +48,8 @@ def year_is(date: Column | str, year: int) -> Column:
     if 1000 <= year <= 9999:
         return d.startswith(f"{year:04d}")
     if 0 <= year <= 999:
-        return d.startswith(f"{year:04d}") | d.startswith(f"+{year:03d}")
+        signs = ("+", "-") if year == 0 else ("+",)
+        return reduce(or_, (d.startswith(f"{sign}{year:03d}") for sign in signs), d.startswith(f"{year:04d}"))
     if -999 <= year <= -1:
         return d.startswith(f"-{-year:03d}")
     return F.lit(False)
@@ -86,8 +90,8 @@ def parse_flight_date(date: Column | str) -> Column:
     ``DD/MM/YY`` naming a real day in 20YY. Anything else, blanks included, is null.
     """
     d = _col(date)
-    iso = d.rlike(r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}( 00:00:00)?$")
-    dmy = d.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{2}$")
+    iso = d.rlike(r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}( 00:00:00)?\z")
+    dmy = d.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{2}\z")
     return (
         F.when(iso, F.try_to_date(F.substring(d, 1, 10), "yyyy-MM-dd"))
         .when(
@@ -107,12 +111,12 @@ def date_text_kind(date: Column | str) -> Column:
     (a year can be read from the prefix), ``day_month_year`` (``NN/NN/NN``), else ``other``.
     """
     d = _col(date)
-    exact_iso = d.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$") & iso_date_prefix(d).isNotNull()
+    exact_iso = d.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z") & iso_date_prefix(d).isNotNull()
     return (
         F.when(d.isNull() | (d == ""), F.lit("empty"))
         .when(exact_iso, F.lit("iso"))
         .when(year_of(d).isNotNull(), F.lit("year_prefix"))
-        .when(d.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{2}$"), F.lit("day_month_year"))
+        .when(d.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{2}\z"), F.lit("day_month_year"))
         .otherwise(F.lit("other"))
     )
 

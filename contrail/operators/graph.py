@@ -7,13 +7,15 @@ the rounds since the last checkpoint. No step collects a graph, a group or a pai
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from contrail.operators.lineage import cut_lineage
 
 
-def connected_components(memberships: DataFrame, node: str, item: str, max_rounds: int = 1000) -> DataFrame:
+def connected_components(memberships: DataFrame, node: str, item: str) -> DataFrame:
     """Components of nodes linked by sharing an item, labelled by their smallest node.
 
     ``memberships`` holds (node, item) rows; two nodes are linked when they share an item.
@@ -23,7 +25,7 @@ def connected_components(memberships: DataFrame, node: str, item: str, max_round
     """
     edges = cut_lineage(memberships.select(F.col(node).alias("node"), F.col(item).alias("item")).distinct())
     labels = cut_lineage(edges.select("node").distinct().withColumn("component", F.col("node")))
-    for _ in range(max_rounds):
+    while True:
         item_min = edges.join(labels, "node").groupBy("item").agg(F.min("component").alias("item_min"))
         offered = edges.join(item_min, "item").groupBy("node").agg(F.min("item_min").alias("offered"))
         updated = cut_lineage(
@@ -46,19 +48,18 @@ def pagerank(
     damping: float = 0.85,
     tolerance: float = 1e-12,
     max_rounds: int = 1000,
-    rounds_per_check: int = 3,
+    rounds_per_check: int = 8,
 ) -> DataFrame:
     """Weighted PageRank by power iteration.
 
     ``nodes`` has column ``node``; ``edges`` has ``src``, ``dst`` and ``weight`` (both ends
     in ``nodes``). A node passes ``damping`` of its rank along its out-edges in proportion
     to weight; nodes without out-edges spread theirs over all nodes; every node receives
-    ``(1 - damping) / N``. Ranks sum to 1. Iteration stops when no rank moves by more than
-    ``tolerance`` in a round. Columns: ``node``, ``rank``.
+    ``(1 - damping) / N``. Ranks sum to 1. Columns: ``node``, ``rank``.
 
-    Each round reads the previous ranks twice (the edge join and the dangling mass), so
-    the plan doubles per uncheckpointed round; ranks are checkpointed every
-    ``rounds_per_check`` rounds to keep plans small.
+    What nodes without out-edges spread raises all ranks by the same factor, so it is left
+    out of the rounds, and the total is set to 1 at the end. Iteration stops when no rank
+    moves by more than ``tolerance`` between checks; ``max_rounds`` without that is an error.
     """
     nodes = cut_lineage(nodes.select("node").distinct())
     n = nodes.count()
@@ -68,23 +69,17 @@ def pagerank(
     transitions = cut_lineage(
         edges.join(out_weight, "src").select("src", "dst", (F.col("weight") / F.col("_out")).alias("p"))
     )
-    sources = cut_lineage(out_weight.select(F.col("src").alias("node")))
     ranks = nodes.withColumn("rank", F.lit(1.0 / n))
-    teleport = (1.0 - damping) / n
-    for done in range(0, max_rounds, rounds_per_check):
+    for _ in range(0, max_rounds, rounds_per_check):
         previous = ranks
-        for _ in range(min(rounds_per_check, max_rounds - done)):
-            dangling = ranks.join(sources, "node", "left_anti").agg(F.coalesce(F.sum("rank"), F.lit(0.0))).scalar()
+        for _ in range(rounds_per_check):
             received = (
                 transitions.join(ranks.withColumnRenamed("node", "src"), "src")
                 .groupBy("dst")
                 .agg(F.sum(F.col("rank") * F.col("p")).alias("_in"))
             )
             ranks = nodes.join(received.withColumnRenamed("dst", "node"), "node", "left").select(
-                "node",
-                (F.lit(teleport) + F.lit(damping) * (F.coalesce("_in", F.lit(0.0)) + dangling / F.lit(n))).alias(
-                    "rank"
-                ),
+                "node", (F.lit((1.0 - damping) / n) + damping * F.coalesce("_in", F.lit(0.0))).alias("rank")
             )
         ranks = cut_lineage(ranks)
         moved = (
@@ -92,12 +87,13 @@ def pagerank(
             .agg(F.max(F.abs(F.col("rank") - F.col("_old"))))
             .first()[0]
         )
-        if moved is None or moved <= tolerance:
-            break
-    return ranks
+        if moved <= tolerance:
+            total = ranks.agg(F.sum("rank")).first()[0]
+            return ranks.withColumn("rank", F.col("rank") / total)
+    raise RuntimeError(f"ranks still moved by {moved} after {max_rounds} rounds")
 
 
-def shortest_hops(edges: DataFrame, start: str, max_rounds: int = 10_000) -> DataFrame:
+def shortest_hops(edges: DataFrame, start: str) -> DataFrame:
     """Fewest edges from ``start`` to every reachable node (breadth-first, one join per level).
 
     ``edges`` has ``src`` and ``dst``. ``start`` is always listed with 0 hops.
@@ -107,7 +103,7 @@ def shortest_hops(edges: DataFrame, start: str, max_rounds: int = 10_000) -> Dat
     links = cut_lineage(edges.select("src", "dst").distinct())
     frontier = spark.createDataFrame([(start,)], "node string")
     reached = frontier.withColumn("hops", F.lit(0))
-    for level in range(1, max_rounds + 1):
+    for level in count(1):
         step = (
             links.join(frontier.withColumnRenamed("node", "src"), "src")
             .select(F.col("dst").alias("node"))

@@ -28,9 +28,12 @@ def column_profile(df: DataFrame) -> DataFrame:
         )
     long = df.select(F.explode(F.array(*pairs)).alias("p")).select("p.*")
     counted = long.groupBy("column", "value", "is_text").agg(F.count(F.lit(1)).alias("n"))
-    return counted.groupBy("column").agg(
+    profile = counted.groupBy("column").agg(
         F.sum("n").alias("rows"),
         F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).alias("nulls"),
         F.coalesce(F.sum(F.when(F.col("is_text") & (F.col("value") == ""), F.col("n"))), F.lit(0)).alias("empties"),
         F.count("value").alias("distinct_values"),
     )
+    # An empty table has a row for each column as well.
+    names = df.sparkSession.createDataFrame([(name,) for name in df.columns], "column string")
+    return names.join(profile, "column", "left").fillna(0)

@@ -21,14 +21,13 @@ from contrail.functions import (
     year_of,
 )
 from contrail.operators.delays import delay_band, exact_percentiles, scheduled_flights, truncated_mean_delay
-from contrail.operators.joins import join_dimension
 
 
 def average_delay_per_year(flights: DataFrame, airlines: DataFrame) -> DataFrame:
     """Truncated mean delay per airline name for every year, computed in one pass."""
     per_code = truncated_mean_delay(scheduled_flights(flights), ["flight_year", "carrier_code"])
     names = airlines.select("carrier_code", "airline_name")
-    return join_dimension(per_code, names, "carrier_code").select(
+    return per_code.join(names, "carrier_code").select(
         F.col("flight_year").alias("year"), "airline_name", "avg_delay_minutes"
     )
 
@@ -44,6 +43,24 @@ def monthly_average_delay(flights: DataFrame) -> DataFrame:
     )
 
 
+def carrier_on_time_by_route_month(flights: DataFrame, threshold: int = 15) -> DataFrame:
+    """The monthly punctuality scorecard of every carrier and route.
+
+    Per carrier, origin, destination and month: flights, the share of them delayed more than
+    ``threshold`` minutes and the truncated mean delay. Counted in one pass.
+    """
+    year, month = iso_year_month("flight_date")
+    codes = ["carrier_code", "origin", "destination"]
+    kept = flights.where(is_present("sched_dep")).select(
+        *(blank(code).alias(code) for code in codes), year.alias("year"), month.alias("month"), flight_delay().alias("delay")
+    )
+    return kept.where(F.col("year").isNotNull()).groupBy(*codes, "year", "month").agg(
+        F.count(F.lit(1)).alias("flights"),
+        F.avg((F.col("delay") > threshold).cast("int")).alias("late_share"),
+        F.expr("cast(sum(delay) as bigint) div count(1)").alias("avg_delay_minutes"),
+    )
+
+
 def delay_distribution_by_carrier(flights: DataFrame, year: int) -> DataFrame:
     """Per carrier, the year's scheduled flights in each delay band present."""
     kept = scheduled_flights(flights, year)

@@ -37,7 +37,7 @@ def feed_corrections(lines: DataFrame) -> DataFrame:
     ``ingest_ts``, ``file_name``, ``line_no``.
     """
     rows = valid_feed_rows(lines, keep=("file_name", "line_no", "ingest_ts"))
-    flight_id = F.when(F.col("flight_id").rlike(r"^[0-9]+$"), F.col("flight_id").try_cast("bigint"))
+    flight_id = F.when(F.col("flight_id").rlike(r"^[0-9]+\z"), F.col("flight_id").try_cast("bigint"))
     return rows.withColumn("flight_id", flight_id).where(F.col("flight_id").isNotNull())
 
 

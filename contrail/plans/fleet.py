@@ -157,7 +157,7 @@ def duplicate_tail_registrations(aircrafts: DataFrame) -> DataFrame:
 def _issue_date(c: str) -> F.Column:
     text = F.col(c)
     return F.when(
-        text.rlike(r"^[0-9]{2}/[0-9]{2}/(?!0000)[0-9]{4}$"), F.try_to_date(text, "MM/dd/yyyy")
+        text.rlike(r"^[0-9]{2}/[0-9]{2}/(?!0000)[0-9]{4}\z"), F.try_to_date(text, "MM/dd/yyyy")
     )
 
 

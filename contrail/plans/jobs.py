@@ -323,3 +323,7 @@ def airport_hops_from_origin(spark: SparkSession, tables_dir: str) -> DataFrame:
 def delay_forecast_by_carrier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Twelve months of forecast mean delay per carrier after the data ends."""
     return delays.delay_forecast_by_carrier(airline_tables(spark, tables_dir).flights, 12)
+
+
+def carrier_on_time_by_route_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return delays.carrier_on_time_by_route_month(airline_tables(spark, tables_dir).flights)

@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 
 from contrail.functions import blank, is_present, two_digit_year, year_is, year_of
 from contrail.operators.delays import scheduled_flights, truncated_mean_delay
-from contrail.operators.joins import join_dimension
 from contrail.operators.tails import credited_tails, type_counts
 from contrail.operators.topk import top_aircraft_lists
 from contrail.sinks import tsv_line, write_tsv
@@ -70,7 +69,7 @@ def average_delay(flights: DataFrame, airlines: DataFrame, year: int) -> DataFra
     per_code = average_delay_by_carrier_code(flights, year).select("carrier_code", "avg_delay_minutes")
     names = airlines.select("carrier_code", "airline_name")
     return (
-        join_dimension(per_code, names, "carrier_code")
+        per_code.join(names, "carrier_code")
         .select("airline_name", "avg_delay_minutes")
         .orderBy("airline_name", "avg_delay_minutes")
     )
@@ -91,7 +90,7 @@ def popular_aircraft_named(lists: DataFrame, airlines: DataFrame) -> DataFrame:
     """Per-carrier aircraft lists keyed by airline name, sorted by name then list."""
     names = airlines.select("carrier_code", "airline_name")
     return (
-        join_dimension(lists, names, "carrier_code")
+        lists.join(names, "carrier_code")
         .select("airline_name", "top_aircraft")
         .orderBy("airline_name", "top_aircraft")
     )

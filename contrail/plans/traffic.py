@@ -100,10 +100,9 @@ def year_over_year_departures(flights: DataFrame) -> DataFrame:
         .groupBy(blank("origin").alias("origin"), "year")
         .agg(F.count(F.lit(1)).alias("departures"))
     )
-    previous = counts.select("origin", (F.col("year") + 1).alias("year"), F.col("departures").alias("prev_departures"))
+    year_before = Window.partitionBy("origin").orderBy("year").rangeBetween(-1, -1)
     return (
-        counts.join(previous, ["origin", "year"], "left")
-        .withColumn("prev_departures", F.coalesce("prev_departures", F.lit(0)).cast("bigint"))
+        counts.withColumn("prev_departures", F.coalesce(F.sum("departures").over(year_before), F.lit(0)))
         .withColumn("change", F.col("departures") - F.col("prev_departures"))
         .select("origin", "year", "departures", "prev_departures", "change")
     )
@@ -129,8 +128,14 @@ def daily_cumulative_departures(flights: DataFrame, year: int) -> DataFrame:
 
 def departures_rollup(flights: DataFrame) -> DataFrame:
     """Departed flights per (year, carrier), per year (carrier null) and in total (both null)."""
-    kept = departed_with_year(flights).select("year", blank("carrier_code").alias("carrier_code"))
-    return kept.rollup("year", "carrier_code").agg(F.count(F.lit(1)).alias("departures"))
+    counts = (
+        departed_with_year(flights)
+        .groupBy("year", blank("carrier_code").alias("carrier_code"))
+        .agg(F.count(F.lit(1)).alias("departures"))
+    )
+    years = counts.groupBy("year").agg(F.sum("departures").alias("departures"))
+    total = counts.agg(F.coalesce(F.sum("departures"), F.lit(0)).alias("departures"))
+    return counts.unionByName(years, allowMissingColumns=True).unionByName(total, allowMissingColumns=True)
 
 
 def cancelled_flights_by_carrier(flights: DataFrame) -> DataFrame:

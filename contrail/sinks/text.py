@@ -28,13 +28,13 @@ def write_tsv(
     """Write ``df`` as tab-separated text at ``path``, replacing what was there.
 
     With ``order_by`` the lines are globally sorted (a range shuffle, sorted in parallel).
-    With ``single_file`` the sorted partitions are concatenated in order into one part file;
-    use it for bounded report outputs only, since one task writes every line.
+    With ``single_file`` one task sorts and writes every line;
+    use it for bounded report outputs only.
     """
     columns = df.columns
+    if single_file:
+        df = df.repartition(1)
     if order_by:
-        df = df.orderBy(*order_by)
+        df = df.sortWithinPartitions(*order_by) if single_file else df.orderBy(*order_by)
     lines = df.select(tsv_line(columns))
-    if single_file:
-        lines = lines.coalesce(1)
     lines.write.mode("overwrite").option("lineSep", "\n").text(path)

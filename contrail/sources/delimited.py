@@ -79,7 +79,7 @@ def read_flights_csv(
     df = read_delimited(spark, path, columns, FLIGHT_FIELDS, delimiter)
     if "flight_id" in columns:
         df = df.withColumn(
-            "flight_id", F.when(F.col("flight_id").rlike(r"^[0-9]+$"), F.col("flight_id").try_cast("bigint"))
+            "flight_id", F.when(F.col("flight_id").rlike(r"^[0-9]+\z"), F.col("flight_id").try_cast("bigint"))
         )
     return df
 

@@ -15,7 +15,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from contrail.operators.joins import broadcast_if_small
 from contrail.sources.tables import FLIGHT_FIELDS
 
 MIN_FIELDS = len(FLIGHT_FIELDS)
@@ -32,12 +31,12 @@ def earliest_delivery(lines: DataFrame) -> DataFrame:
 
     All lines of one delivery share ``ingest_ts``, so the earliest delivery is the set of
     lines at the minimum ``ingest_ts`` of the name. The minimum is an aggregate (combined
-    per task, one row per file name) joined back on (file name, delivery time): broadcast
-    when the list of files is small, otherwise a shuffle join whose key also spreads the
+    per task, one row per file name) joined back on (file name, delivery time);
+    if that takes a shuffle, its key also spreads the
     many deliveries of one often re-delivered name over tasks.
     """
     firsts = lines.groupBy("file_name").agg(F.min("ingest_ts").alias("ingest_ts"))
-    return lines.join(broadcast_if_small(firsts), ["file_name", "ingest_ts"]).select(*lines.columns)
+    return lines.join(firsts, ["file_name", "ingest_ts"]).select(*lines.columns)
 
 
 def with_fields(lines: DataFrame) -> DataFrame:

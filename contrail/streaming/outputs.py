@@ -157,7 +157,7 @@ class FlightChanges:
 
     def write_batch(self, split: DataFrame, batch_id: int) -> None:
         rows = valid_rows_of(split, keep=CHANGE_ORDER)
-        flight_id = F.when(F.col("flight_id").rlike(r"^[0-9]+$"), F.col("flight_id").try_cast("bigint"))
+        flight_id = F.when(F.col("flight_id").rlike(r"^[0-9]+\z"), F.col("flight_id").try_cast("bigint"))
         changes = rows.withColumn("flight_id", flight_id).where(F.col("flight_id").isNotNull())
         self.log.write(changes, batch_id)
 

@@ -38,7 +38,9 @@ class BatchStore:
         full = T.StructType(list(self.schema.fields) + [T.StructField(BATCH_COLUMN, T.LongType())])
         try:
             return spark.read.schema(full).option("basePath", self.root).parquet(self.root)
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
 
     def read(self, spark: SparkSession, before: int | None = None) -> DataFrame:
@@ -66,7 +68,9 @@ class BatchStore:
     def has_batch(self, spark: SparkSession, batch_id: int) -> bool:
         try:
             spark.read.schema(self.schema).parquet(self.path(batch_id))
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return False
         return True
 

@@ -30,12 +30,13 @@ def daily_departures_watermarked(lines: DataFrame, lateness: str = "14 days") ->
         "file_name",
         "line_no",
         "origin",
-        F.to_timestamp(iso_date_prefix("flight_date")).alias("flight_ts"),
+        iso_date_prefix("flight_date").alias("flight_day"),
     )
+    departed = departed.withColumn("flight_ts", F.to_timestamp("flight_day"))
     departed = departed.where(F.col("flight_ts").isNotNull()).withWatermark("flight_ts", lateness)
     once = departed.dropDuplicatesWithinWatermark(["file_name", "line_no"])
-    counts = once.groupBy(F.window("flight_ts", "1 day"), "origin").agg(F.count(F.lit(1)).alias("departures"))
-    return counts.select("origin", F.to_date(F.col("window.start")).alias("flight_day"), "departures")
+    counts = once.groupBy(F.window("flight_ts", "1 day"), "origin", "flight_day").agg(F.count(F.lit(1)).alias("departures"))
+    return counts.select("origin", "flight_day", "departures")
 
 
 def start_daily_departures(
