@@ -7,8 +7,10 @@ of bins meet in a bucket. There they are compared with a centre, not with each o
 link is confirmed on the full sets.
 
 A star can miss a link between two documents that are both too far from the centre. So buckets
-whose members are not yet in one component get further centres, twice as many each time, until
-every member has been one.
+whose members are not yet in one component get further centres, eight times as many each time,
+until every member has been one. How each member differs from the first centre is kept as a small
+bitmap. Two bitmaps bound what their sets can share, which rules out nearly all pairs that are not
+links before their full sets are read.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from contrail.llm.components import link_components
@@ -28,6 +30,7 @@ from contrail.operators.lineage import cut_lineage
 BANDS = 32
 ROWS = 5
 BINS = BANDS * ROWS
+WORDS = 4
 
 
 def signatures(sets: list[np.ndarray]) -> np.ndarray:
@@ -92,17 +95,46 @@ def shingles_of(docs: DataFrame, size: int) -> DataFrame:
     return docs.mapInArrow(shingle, "doc_id long, shingles array<long>")
 
 
-def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The ``pairs`` (``a``, ``b``) whose full sets are at least ``percent`` per cent alike."""
+def _bits(hashes: str, word: int) -> Column:
+    """One of the ``WORDS`` 64-bit words of a bitmap with a bit for each of the ``hashes``."""
+    bit = "shiftleft(1L, cast(x & 63 as int))"
+    return F.expr(f"aggregate({hashes}, 0L, (bits, x) -> bits | if((x >> 6) & {WORDS - 1} = {word}, {bit}, 0L))")
+
+
+def compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The ``pairs`` (``a``, ``b``) with ``linked``: are their full sets ``percent`` per cent alike?
+
+    The other columns tell how ``a`` differs from ``b``: the sizes ``size`` and ``size_b``, and the
+    hashes that only ``a`` has (``extra``) or lacks (``lacks``).
+    """
     first = sets.select(F.col("node").alias("a"), F.col("shingles").alias("of_a"))
     second = sets.select(F.col("node").alias("b"), F.col("shingles").alias("of_b"))
-    common = F.size(F.array_intersect("of_a", "of_b"))
-    total = F.size("of_a") + F.size("of_b")
-    fits = (100 * F.least(F.size("of_a"), F.size("of_b")) >= percent * F.greatest(F.size("of_a"), F.size("of_b")))
-    return (
-        pairs.join(first, "a").join(second, "b").where(fits).withColumn("common", common)
-        .where(100 * F.col("common") >= percent * (total - F.col("common"))).select("a", "b").distinct()
+    met = pairs.join(first, "a").join(second, "b").select(
+        "a", "b", F.size("of_a").alias("size"), F.size("of_b").alias("size_b"),
+        F.array_except("of_a", "of_b").alias("extra"), F.array_except("of_b", "of_a").alias("lacks"),
     )
+    common = F.col("size") - F.size("extra")
+    return met.withColumn("linked", 100 * common >= percent * (F.col("size_b") + F.size("extra")))
+
+
+def differences(stars: DataFrame) -> DataFrame:
+    """``compared`` stars with the hashes as bitmaps, and ``hidden``: how many share a bit in ``extra``."""
+    names = [(f"{kind}{word}", _bits(kind, word)) for kind in ("extra", "lacks") for word in range(WORDS)]
+    bits = stars.select("a", "b", "linked", "size", "size_b", F.size("extra").alias("hidden"), *(c.alias(n) for n, c in names))
+    shown = sum((F.bit_count(f"extra{word}") for word in range(WORDS)), F.lit(0))
+    return bits.withColumn("hidden", F.col("hidden") - shown)
+
+
+def may_be_linked(x: str, y: str, percent: int) -> Column:
+    """False only for rows that can't be linked, judged by how both differ from the same centre.
+
+    They share at most the part of the centre that neither lacks, and the extra hashes whose bits
+    agree. Colliding bits only make the bound more careful.
+    """
+    lacking = sum((F.bit_count(F.col(f"{x}.lacks{w}").bitwiseOR(F.col(f"{y}.lacks{w}"))) for w in range(WORDS)), F.lit(0))
+    extra = sum((F.bit_count(F.col(f"{x}.extra{w}").bitwiseAND(F.col(f"{y}.extra{w}"))) for w in range(WORDS)), F.lit(0))
+    most = F.col(f"{x}.size_b") - lacking + extra + F.least(f"{x}.hidden", f"{y}.hidden")
+    return (100 + percent) * most >= percent * (F.col(f"{x}.size") + F.col(f"{y}.size"))
 
 
 def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -134,29 +166,29 @@ def _linked(docs: DataFrame, members: DataFrame, links: DataFrame, size: int, pe
     nodes = members.select(F.col("node").alias("doc_id")).distinct()
     texts = docs.select(F.col("doc_id").cast("long"), "text").join(nodes, "doc_id")
     sets = cut_lineage(shingles_of(texts, size).withColumnRenamed("doc_id", "node"))
-    labels = link_components(links)
-    done, centres, tested = 0, 1, None
+    centre = members.where("position = 0").select("band", F.col("node").alias("b"))
+    rest = members.where("position > 0").withColumnRenamed("node", "a").join(centre, "band")
+    stars = cut_lineage(differences(compared(rest.select("a", "b").distinct(), sets, percent)))
+    labels = link_components(links.unionByName(stars.where("linked").select("a", "b")))
+    rest, done, centres = rest.join(stars.drop("linked"), ["a", "b"]).drop("b"), 1, 8
+    tested = stars.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     while True:
-        own = members.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        mixed = own.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y"), F.max("position").alias("last"))
-        open_bands = mixed.where((F.col("x") != F.col("y")) & (F.col("last") >= done)).select("band")
-        members = cut_lineage(own.join(open_bands, "band").select("band", "node", "position", "component"))
-        if members.isEmpty():
+        known = labels.select(F.col("node").alias("a"), "component")
+        own = rest.join(known, "a", "left").withColumn("component", F.coalesce("component", "a"))
+        ends = own.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y"))
+        rest = cut_lineage(own.join(ends.where("x != y").select("band"), "band"))
+        if rest.isEmpty():
             return labels
-        centre = members.where((F.col("position") >= done) & (F.col("position") < done + centres))
-        centre = centre.select("band", F.col("node").alias("centre"), F.col("component").alias("of_centre"))
-        pairs = (
-            members.join(centre, "band").where("component != of_centre")
-            .select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).distinct()
-        )
-        if tested is not None:
-            pairs = pairs.join(tested, ["a", "b"], "left_anti")
-        pairs = cut_lineage(pairs)
-        tested = pairs if tested is None else tested.unionByName(pairs)
-        known = labels.select(F.col("node").alias("a"), F.col("component").alias("b"))
-        labels = link_components(known.unionByName(confirmed(pairs, sets, percent)))
-        members = members.select("band", "node", "position")
-        done, centres = done + centres, centres * 2
+        is_centre = F.col("position") < done + centres
+        apart = (F.col("x.band") == F.col("y.band")) & (F.col("x.component") != F.col("y.component"))
+        met = rest.alias("x").join(rest.where(is_centre).alias("y"), apart & may_be_linked("x", "y", percent))
+        pairs = met.select(F.least("x.a", "y.a").alias("a"), F.greatest("x.a", "y.a").alias("b")).distinct()
+        pairs = cut_lineage(pairs.join(tested, ["a", "b"], "left_anti"))
+        tested = tested.unionByName(pairs)
+        found = compared(pairs, sets, percent).where("linked").select("a", "b")
+        labels = link_components(known.withColumnRenamed("component", "b").unionByName(found))
+        rest = rest.where(~is_centre).drop("component")
+        done, centres = done + centres, centres * 8
 
 
 def without_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
