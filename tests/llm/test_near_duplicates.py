@@ -58,6 +58,21 @@ def test_matches_all_pairs(spark):
         assert got == expected(rows, size)
 
 
+def test_large_family_around_the_limit(spark):
+    rng = random.Random(3)
+    base = [f"w{i}" for i in range(100)]
+    rows = []
+    for doc_id in range(150):  # some are linked to the rest only through a few others, some to none
+        own = list(base)
+        for place in rng.sample(range(100), rng.randint(2, 9)):
+            own[place] = f"v{rng.randrange(40)}"
+        rows.append((doc_id, " ".join(own[: rng.randint(88, 100)])))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in near_duplicate_groups(docs, 2).collect()}
+    assert got == expected(rows, 2)
+    assert 1 < len({component for _, component in got.values()}) < 150
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     edges = [(i, i + 1) for i in range(100, 160)] + [(500, i) for i in range(1, 60)]
     got = {r["node"]: r["component"] for r in link_components(spark.createDataFrame(edges, "a long, b long")).collect()}
