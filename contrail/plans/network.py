@@ -17,10 +17,14 @@ def tail_sharing_groups(flights: DataFrame) -> DataFrame:
     Carriers that share no tail form groups of one.
     """
     carriers = flights.select(blank("carrier_code").alias("carrier_code")).distinct()
-    memberships = flights.where(is_present("tail_number")).select(
-        blank("carrier_code").alias("carrier_code"), "tail_number"
+    flown = flights.where(is_present("tail_number")).select("tail_number", blank("carrier_code").alias("carrier_code"))
+    tails = flown.groupBy("tail_number").agg(F.collect_set("carrier_code").alias("carriers"))
+    # A tail links its carriers to the smallest of them; each link is an item that both ends share.
+    smallest = F.array_min("carriers")
+    links = tails.select(smallest.alias("item"), F.explode("carriers").alias("carrier_code")).distinct()
+    labels = connected_components(
+        links.unionByName(links.select("item", F.col("item").alias("carrier_code"))), "carrier_code", "item"
     )
-    labels = connected_components(memberships, "carrier_code", "tail_number")
     grouped = carriers.join(labels, "carrier_code", "left").select(
         "carrier_code", F.coalesce("component", "carrier_code").alias("group_id")
     )

@@ -18,6 +18,8 @@ with earlier runs:
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,7 +27,7 @@ from contrail.functions import blank, is_present, two_digit_year, year_is, year_
 from contrail.operators.delays import scheduled_flights, truncated_mean_delay
 from contrail.operators.tails import credited_tails, type_counts
 from contrail.operators.topk import top_aircraft_lists
-from contrail.sinks import tsv_line, write_tsv
+from contrail.sinks import tsv_line, write_tsv, written_file
 
 
 def departed_in_year(flights: DataFrame, year: int) -> DataFrame:
@@ -150,7 +152,7 @@ def write_popular_aircraft(
     lists = popular_aircraft_by_carrier(flights, aircrafts, n).persist()
     try:
         by_carrier = f"{out}/MostPopularAircraftTypeTest.txt"
-        write_tsv(lists, by_carrier)
+        write_tsv(lists, by_carrier, order_by=["carrier_code", "top_aircraft"])
         by_name = f"{out}/MostPopularAircraftType.txt"
         write_tsv(popular_aircraft_named(lists, airlines), by_name, order_by=["airline_name", "top_aircraft"])
     finally:
@@ -165,6 +167,21 @@ def write_flight_dates(flights: DataFrame, year: int, out_dir: str) -> str:
     return path
 
 
+def write_reports(flights: DataFrame, airlines: DataFrame, aircrafts: DataFrame, year: int, out_dir: str) -> DataFrame:
+    """Write every report file, replacing those of an earlier run, and read them back.
+
+    One row per file: ``file_name``, ``bytes``, ``lines`` and ``content`` (null for the flight
+    dates, which grow with the input).
+    """
+    bounded = [
+        write_top_airports(flights, year, out_dir),
+        write_average_delay(flights, airlines, year, out_dir),
+        *write_popular_aircraft(flights, aircrafts, airlines, out_dir),
+    ]
+    dates = written_file(flights.sparkSession, write_flight_dates(flights, year, out_dir), with_content=False)
+    return reduce(DataFrame.unionByName, [written_file(flights.sparkSession, path) for path in bounded], dates)
+
+
 def report_lines(flights: DataFrame, airlines: DataFrame, aircrafts: DataFrame, year: int) -> DataFrame:
     """The text lines of the three sorted reports as they are written to their files.
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -38,3 +38,18 @@ def write_tsv(
         df = df.sortWithinPartitions(*order_by) if single_file else df.orderBy(*order_by)
     lines = df.select(tsv_line(columns))
     lines.write.mode("overwrite").option("lineSep", "\n").text(path)
+
+
+def written_file(spark: SparkSession, path: str, with_content: bool = True) -> DataFrame:
+    """One row on the text written at ``path``: ``file_name``, ``bytes``, ``lines`` and ``content``.
+
+    ``content`` is the whole text, for bounded single files only; null without ``with_content``.
+    """
+    parts = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path)
+    lines = spark.read.text(path, lineSep="\n").agg(F.count(F.lit(1)))
+    content = F.lit(None).cast("string")
+    if with_content:
+        content = spark.read.text(path, wholetext=True).agg(F.coalesce(F.max("value"), F.lit(""))).scalar()
+    return parts.agg(F.coalesce(F.sum("length"), F.lit(0)).alias("bytes")).select(
+        F.lit(path.rstrip("/").rsplit("/", 1)[-1]).alias("file_name"), "bytes", lines.scalar().alias("lines"), content.alias("content")
+    )

@@ -13,8 +13,8 @@ micro-batch. Every micro-batch goes through ``DeliveredFeed``, a ``foreachBatch`
 
 The registry holds one row per file name, about two thousand times fewer rows than the
 lines themselves, so remembering every delivery ever accepted stays cheap; the per-batch
-lookup joins the batch's few file names against it. Each output writes its batch folder
-with overwrite (``contrail.streaming.store``), so a replayed batch changes nothing, and
+lookup joins the batch's few file names against it. Each output writes with
+overwrite to a folder named by the batch (``contrail.streaming.store``), so a replayed batch changes nothing, and
 Spark's checkpoint of source offsets gives restart with no line lost or written twice.
 """
 
@@ -31,7 +31,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from contrail.sources.feed import split_data_lines
 from contrail.sources.tables import FLIGHT_LINES_SCHEMA
-from contrail.streaming.store import BatchStore
+from contrail.streaming.store import MergedStore
 
 DELIVERIES_SCHEMA = T.StructType(
     [T.StructField("file_name", T.StringType()), T.StructField("ingest_ts", T.TimestampType())]
@@ -76,17 +76,17 @@ class DeliveredFeed:
     """``foreachBatch`` handler passing each file's first delivery to ``outputs``.
 
     State lives under ``state_root``: the registry of accepted deliveries in
-    ``<state_root>/deliveries``. The registry folder of a batch is written last, so a
+    ``<state_root>/deliveries``. A batch adds its names to the registry last, so a
     batch whose outputs were interrupted is replayed whole.
     """
 
     def __init__(self, state_root: str, outputs: Sequence[BatchOutput]):
-        self.registry = BatchStore(f"{state_root.rstrip('/')}/deliveries", DELIVERIES_SCHEMA)
+        self.registry = MergedStore(f"{state_root.rstrip('/')}/deliveries", DELIVERIES_SCHEMA)
         self.outputs = list(outputs)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        accepted = self.registry.read(spark, before=batch_id)
+        accepted = self.registry.read_before(spark, batch_id)
         lines, new_names = first_deliveries(batch, accepted)
         split = split_data_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
         try:

@@ -100,10 +100,21 @@ def read_upserted(flights: DataFrame, root: str) -> DataFrame:
     return flight_changes(root).merged_flights(flights)
 
 
-def run_daily_departures(spark: SparkSession, landing_dir: str, root: str, lateness: str = "14 days") -> None:
+def fold_changes(flights: DataFrame, root: str) -> None:
+    """Fold the changes logged so far into a new snapshot of ``flights``, on which later ones apply."""
+    flight_changes(root).fold(flights)
+
+
+def read_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    return flight_changes(root).snapshot(spark)
+
+
+def run_daily_departures(
+    spark: SparkSession, landing_dir: str, root: str, files_per_trigger: int = 1, lateness: str = "14 days"
+) -> None:
     """Count departures per origin and flight day in event-time windows, late lines dropped."""
     root = root.rstrip("/")
-    lines = read_delivered_lines(spark, landing_dir, files_per_trigger=1)
+    lines = read_delivered_lines(spark, landing_dir, files_per_trigger)
     query = start_daily_departures(lines, f"{root}/days", f"{root}/checkpoint", lateness)
     query.awaitTermination()
     if query.exception() is not None:

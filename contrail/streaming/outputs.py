@@ -1,7 +1,7 @@
 """Outputs of the delivered-file stream: parsed rows, running totals and flight corrections.
 
-Each output receives the accepted, split data lines of a micro-batch and writes its own
-``batch_id`` folder, so every output is idempotent under replay.
+Each output receives the accepted, split data lines of a micro-batch and writes them to a
+folder that the batch id names, so every output is idempotent under replay.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from contrail.operators.delays import scheduled_flights
 from contrail.operators.merge import latest_wins
 from contrail.sources.feed import invalid_lines_of, valid_rows_of
 from contrail.sources.tables import FLIGHT_FIELDS, FLIGHTS_SCHEMA
-from contrail.streaming.store import BatchStore
+from contrail.streaming.store import BatchStore, MergedStore, VersionStore
 
 PARSED_SCHEMA = T.StructType(
     [T.StructField("file_name", T.StringType()), T.StructField("line_no", T.LongType())]
@@ -65,7 +65,7 @@ class ParsedRows:
 
 
 class RunningTotals:
-    """Running sums per key, one full version of the totals per micro-batch.
+    """Running sums per key, rewritten by every micro-batch.
 
     ``measure`` turns a batch's valid flight rows into ``keys`` and ``sums`` columns. The
     batch is summed per key (a map-side partial aggregate, so a hot key costs one row per
@@ -87,25 +87,20 @@ class RunningTotals:
         schema = T.StructType(
             [T.StructField(k, t) for k, t in keys] + [T.StructField(s, T.LongType()) for s in self.sums]
         )
-        self.versions = BatchStore(root, schema)
+        self.versions = VersionStore(root, schema)
         self.measure = measure
         self.finish = finish
 
     def write_batch(self, split: DataFrame, batch_id: int) -> None:
         spark = split.sparkSession
         partial = self.measure(valid_rows_of(split, keep=()))
-        previous = self.versions.latest_before(spark, batch_id)
-        if previous is not None:
-            partial = partial.unionByName(self.versions.read_batch(spark, previous))
+        partial = partial.unionByName(self.versions.read_version(spark, batch_id - 1))
         totals = partial.groupBy(*self.keys).agg(*[F.sum(s).cast("bigint").alias(s) for s in self.sums])
         self.versions.write(totals, batch_id)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The totals after the last completed batch."""
-        batches = self.versions.batches(spark)
-        if not batches:
-            return self.finish(spark.createDataFrame([], self.versions.schema))
-        return self.finish(self.versions.read_batch(spark, batches[-1]))
+        return self.finish(self.versions.read_version(spark, self.versions.newest(spark)))
 
 
 def departures_measure(rows: DataFrame) -> DataFrame:
@@ -143,17 +138,19 @@ def running_average_delay(root: str) -> RunningTotals:
 
 
 class FlightChanges:
-    """Delivered rows that correct or add flights, kept as a change log by batch.
-
-    Each batch appends its applying rows (a flight id of ASCII digits) with their delivery
-    order; ``merged_flights`` applies the log to the flights table, latest delivery per id
-    winning (merge on read). Rewriting the whole flights table per micro-batch would cost a
-    full table write every few seconds; ``compact`` folds the log into a new snapshot when
-    the log has grown, which readers then use as their base.
+    """Delivered rows that correct or add flights: a log of changes, folded into snapshots.
+
+    Each batch logs its applying rows (a flight id of ASCII digits) with their delivery order;
+    ``merged_flights`` applies the log to the flights table, latest delivery per id winning
+    (merge on read). Rewriting the whole flights table per micro-batch would cost a full table
+    write every few seconds, so ``fold`` does it only when asked: it writes the merged table as a
+    new snapshot, which is the base from then on, and empties the log. A snapshot remembers which
+    delivery set each row, so a change that arrives after a newer one was folded still loses.
     """
 
     def __init__(self, root: str):
-        self.log = BatchStore(root, CHANGES_SCHEMA)
+        self.log = MergedStore(f"{root}/log", CHANGES_SCHEMA)
+        self.snapshots = VersionStore(f"{root}/snapshots", CHANGES_SCHEMA)
 
     def write_batch(self, split: DataFrame, batch_id: int) -> None:
         rows = valid_rows_of(split, keep=CHANGE_ORDER)
@@ -162,11 +159,33 @@ class FlightChanges:
         self.log.write(changes, batch_id)
 
     def merged_flights(self, flights: DataFrame) -> DataFrame:
-        """``flights`` with every logged change applied, one row per flight id."""
-        changes = self.log.read(flights.sparkSession)
-        base = flights.select(*FLIGHT_FIELDS)
-        return latest_wins(base, changes, "flight_id", CHANGE_ORDER, FLIGHT_FIELDS[1:])
-
-    def compact(self, flights: DataFrame, path: str) -> None:
-        """Write the merged table as a new snapshot at ``path``, a folder the caller owns."""
-        self.merged_flights(flights).write.mode("overwrite").parquet(path)
+        """The last snapshot, or ``flights`` before the first, with every logged change applied.
+
+        One row per flight id.
+        """
+        return self._merged(flights, self.snapshots.newest(flights.sparkSession)).select(*FLIGHT_FIELDS)
+
+    def _merged(self, flights: DataFrame, version: int) -> DataFrame:
+        spark = flights.sparkSession
+        if version < 0:
+            unset = {name: F.lit(None).cast(CHANGES_SCHEMA[name].dataType) for name in CHANGE_ORDER}
+            base = flights.select(*FLIGHT_FIELDS).withColumns(unset)
+        else:
+            base = self.snapshots.read_version(spark, version)
+        delivered = F.col("ingest_ts").isNotNull()
+        # Folders of the log that are out of use only repeat changes, which alters no winner.
+        changes = self.log.read(spark).unionByName(base.where(delivered))
+        return latest_wins(base.where(~delivered), changes, "flight_id", CHANGE_ORDER, [*FLIGHT_FIELDS[1:], *CHANGE_ORDER])
+
+    def fold(self, flights: DataFrame) -> None:
+        """Write a new snapshot and empty the log; call it between runs of the stream.
+
+        If it stops before the log is empty, the changes are applied again to the same effect.
+        """
+        version = self.snapshots.newest(flights.sparkSession)
+        self.snapshots.write(self._merged(flights, version), version + 1)
+        self.log.clear(flights.sparkSession)
+
+    def snapshot(self, spark: SparkSession) -> DataFrame:
+        """The flights table as last folded."""
+        return self.snapshots.read_version(spark, self.snapshots.newest(spark)).select(*FLIGHT_FIELDS)

@@ -1,14 +1,16 @@
-"""Tables written one folder per micro-batch, so replaying a batch rewrites only its own folder.
+"""Tables that ``foreachBatch`` handlers keep on shared storage, safe under replay.
 
-A ``foreachBatch`` handler that writes its output of batch ``n`` to ``<root>/batch_id=<n>``
-with overwrite is idempotent: when Spark replays a batch after a failure (the output was
-written but the offsets were not yet committed), the replay replaces the same folder with
-the same rows. Readers see the folders as one Parquet table partitioned by ``batch_id``.
+Spark replays micro-batch ``n`` when its output was written but its offsets were not yet
+committed. Every table here writes batch ``n`` to a folder that ``n`` alone names, with
+overwrite, and never reads that folder while doing so. A replay therefore puts the same rows in
+the same place. Batch ids count up from 0 without gaps.
+
+``BatchStore`` holds results and keeps a folder per batch. The state of a job is read in every
+batch, so ``MergedStore`` and ``VersionStore`` keep it in few folders however long the job runs.
 """
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -16,71 +18,94 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-BATCH_COLUMN = "batch_id"
-_BATCH_DIR = re.compile(r"/batch_id=(\d+)/")
-
 
 @dataclass(frozen=True)
-class BatchStore:
-    """A Parquet table under ``root`` with one ``batch_id=<n>`` folder per micro-batch."""
+class Store:
+    """Parquet folders ``<root>/<folder>=<number>`` that share a schema."""
 
     root: str
     schema: T.StructType
+    folder = "part"
 
-    def path(self, batch_id: int) -> str:
-        return f"{self.root.rstrip('/')}/{BATCH_COLUMN}={int(batch_id)}"
-
-    def write(self, df: DataFrame, batch_id: int) -> None:
-        """Write (or rewrite, on replay) the rows of one batch."""
-        df.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(self.path(batch_id))
+    def path(self, number: int) -> str:
+        return f"{self.root.rstrip('/')}/{self.folder}={int(number)}"
 
-    def _scan(self, spark: SparkSession) -> DataFrame | None:
-        full = T.StructType(list(self.schema.fields) + [T.StructField(BATCH_COLUMN, T.LongType())])
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The rows of all folders; none before the first write."""
         try:
-            return spark.read.schema(full).option("basePath", self.root).parquet(self.root)
+            return spark.read.schema(self.schema).parquet(self.root).select(*self.schema.fieldNames())
         except AnalysisException as error:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
-            return None
+            return spark.createDataFrame([], self.schema)
 
-    def read(self, spark: SparkSession, before: int | None = None) -> DataFrame:
-        """All rows written so far, or only those of batches before ``before``.
+    def _write(self, df: DataFrame, number: int) -> None:
+        df.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(self.path(number))
 
-        The batch filter prunes folders at planning time; no data is read for it.
-        """
-        df = self._scan(spark)
-        if df is None:
+    def _read(self, spark: SparkSession, numbers: list[int]) -> DataFrame:
+        """The rows of folders that must exist: lost state is an error, not an empty table."""
+        if not numbers:
             return spark.createDataFrame([], self.schema)
-        if before is not None:
-            df = df.where(F.col(BATCH_COLUMN) < F.lit(int(before)))
-        return df.select(*self.schema.fieldNames())
+        return spark.read.schema(self.schema).parquet(*map(self.path, numbers))
 
-    def read_batch(self, spark: SparkSession, batch_id: int) -> DataFrame:
-        return spark.read.schema(self.schema).parquet(self.path(batch_id))
 
-    def batches(self, spark: SparkSession) -> list[int]:
-        """Batch ids with a folder, from the file listing alone."""
-        df = self._scan(spark)
-        if df is None:
-            return []
-        return sorted({int(m.group(1)) for f in df.inputFiles() if (m := _BATCH_DIR.search(f))})
+class BatchStore(Store):
+    """A result table with one folder per micro-batch."""
 
-    def has_batch(self, spark: SparkSession, batch_id: int) -> bool:
-        try:
-            spark.read.schema(self.schema).parquet(self.path(batch_id))
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return False
-        return True
-
-    def latest_before(self, spark: SparkSession, batch_id: int) -> int | None:
-        """The newest batch before ``batch_id``.
-
-        Micro-batch ids are consecutive, so the previous batch is looked up directly; the
-        folder listing, which grows with the batches, is only the fallback.
-        """
-        if batch_id > 0 and self.has_batch(spark, batch_id - 1):
-            return batch_id - 1
-        earlier = [b for b in self.batches(spark) if b < batch_id]
-        return earlier[-1] if earlier else None
+    folder = "batch_id"
+
+    def write(self, df: DataFrame, batch_id: int) -> None:
+        self._write(df, batch_id)
+
+
+class MergedStore(Store):
+    """Rows gathered from all micro-batches, in as many folders as the batch count has binary digits.
+
+    Folder ``k`` holds the rows of ``2^k`` batches in a row. As in binary counting, a batch that
+    finds folders 0 to ``k - 1`` in use moves their rows and its own to folder ``k``. The folders
+    left behind are out of use until they are overwritten.
+    """
+
+    folder = "level"
+
+    @staticmethod
+    def levels(batches: int) -> list[int]:
+        """The folders in use after so many batches."""
+        return [k for k in range(batches.bit_length()) if batches >> k & 1]
+
+    def write(self, df: DataFrame, batch_id: int) -> None:
+        before, after = self.levels(batch_id), self.levels(batch_id + 1)
+        merged = [k for k in before if k not in after]
+        rows = df.select(*self.schema.fieldNames())
+        self._write(rows.unionByName(self._read(df.sparkSession, merged)) if merged else rows, after[0])
+
+    def read_before(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """The rows of the batches before ``batch_id``, each once."""
+        return self._read(spark, self.levels(batch_id))
+
+    def clear(self, spark: SparkSession) -> None:
+        """Leave every folder without rows, ready for the next batch."""
+        for level in sorted({int(f.split(f"/{self.folder}=")[1].split("/")[0]) for f in self.read(spark).inputFiles()}):
+            self._write(spark.createDataFrame([], self.schema), level)
+
+
+class VersionStore(Store):
+    """A table rewritten whole each time; the last two versions take turns in two folders."""
+
+    folder = "turn"
+
+    def __init__(self, root: str, schema: T.StructType):
+        super().__init__(root, T.StructType([*schema.fields, T.StructField("version", T.LongType())]))
+
+    def write(self, df: DataFrame, version: int) -> None:
+        self._write(df.withColumn("version", F.lit(int(version)).cast("long")), version % 2)
+
+    def read_version(self, spark: SparkSession, version: int) -> DataFrame:
+        """The rows of ``version``, one of the last two; none for versions below 0."""
+        rows = self._read(spark, [version % 2] if version >= 0 else [])
+        return rows.where(F.col("version") == version).drop("version")
+
+    def newest(self, spark: SparkSession) -> int:
+        """The last version with rows, -1 when there is none."""
+        found = self.read(spark).agg(F.max("version")).first()[0]
+        return -1 if found is None else found

@@ -157,21 +157,42 @@ def test_ingest_keys_are_unique_per_line(spark):
     assert df.count() == df.select("file_name", "line_no").distinct().count()
 
 
-def test_compacted_snapshot_equals_the_merged_view(spark, tmp_path):
-    from contrail.streaming.outputs import FlightChanges
-
+def test_folding_changes_no_row_and_later_changes_apply(spark, tmp_path):
     rows = deliveries()
     landing, root = str(tmp_path / "landing"), str(tmp_path / "upsert")
-    land_each(spark, rows, landing)
-    jobs.run_upsert(spark, landing, root)
     flights = spark.createDataFrame(
-        [(1, "XX", "12", "2019-10-30", "AAA", "BBB", "N1", "10:00:00", "12:00:00", "", "", "300")], FLIGHTS_SCHEMA
+        [(1, "XX", "12", "2019-10-30", "AAA", "BBB", "N1", "10:00:00", "12:00:00", "", "", "300")] * 2
+        + [(7, "YY", "3", "2019-10-01", "DDD", "EEE", None, None, None, None, None, None)],
+        FLIGHTS_SCHEMA,
     )
-    changes = FlightChanges(f"{root}/changes")
-    snapshot = str(tmp_path / "snapshot")
-    changes.compact(flights, snapshot)
-    merged = sorted(map(tuple, changes.merged_flights(flights).collect()), key=repr)
-    assert sorted(map(tuple, spark.read.parquet(snapshot).collect()), key=repr) == merged
+    # The newest file comes first, so its change is folded before an older one arrives.
+    for part in ([r for r in rows if r[4] > T0 + datetime.timedelta(days=2)], [r for r in rows if r[4] <= T0]):
+        land_each(spark, part, landing)
+        jobs.run_upsert(spark, landing, root)
+        merged = sorted(map(tuple, jobs.read_upserted(flights, root).collect()), key=repr)
+        for _ in range(2):
+            jobs.fold_changes(flights, root)
+            assert jobs.flight_changes(root).log.read(spark).count() == 0
+            assert sorted(map(tuple, jobs.read_snapshot(spark, root).collect()), key=repr) == merged
+    land_each(spark, [r for r in rows if r[4] == T0 + datetime.timedelta(days=1)], landing)
+    jobs.run_upsert(spark, landing, root)
+    expected = upsert_flight_corrections(flights, lines_frame(spark, rows))
+    assert sorted(map(tuple, jobs.read_upserted(flights, root).collect()), key=repr) == sorted(map(tuple, expected.collect()), key=repr)
+
+
+def test_state_stays_in_few_folders_and_replay_changes_nothing(spark, tmp_path):
+    names = [f"ontime_{i}.csv" for i in range(9)]
+    batches = [[(i, name, 1, HEADER, T0), (i, name, 2, line(i), T0)] for i, name in enumerate(names)]
+    totals = jobs.departures_totals(str(tmp_path))
+    handler = DeliveredFeed(str(tmp_path / "state"), [totals])
+    for batch_id, batch in enumerate(batches):
+        for _ in range(2):  # the second time is a replay
+            handler(lines_frame(spark, batch), batch_id)
+        assert [tuple(r) for r in totals.read(spark).collect()] == [(2019, "AAA", batch_id + 1)]
+        known = handler.registry.read_before(spark, batch_id + 1)
+        assert sorted(r.file_name for r in known.collect()) == names[: batch_id + 1]
+    assert len(list((tmp_path / "state" / "deliveries").glob("level=*"))) == 4
+    assert len(list((tmp_path / "departures").glob("turn=*"))) == 2
 
 
 def test_a_delivery_split_over_two_batches_is_taken_whole(spark, tmp_path):
