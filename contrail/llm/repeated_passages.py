@@ -120,7 +120,7 @@ def without_repeated_passages(docs: DataFrame) -> DataFrame:
     """
     # The id first, so that the numbers compress well; the hash tells apart texts with the same id.
     doc_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(0))
-    own = F.shiftleft(doc_id, 16).bitwiseOR(F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 16)))
+    own = F.shiftleft(doc_id, 16).bitwiseOR(F.xxhash64("doc_id", "text").bitwiseAND(F.lit((1 << 16) - 1)))
     texts = docs.select(own.alias("doc"), F.col("doc_id").cast("long"), "text")
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -138,7 +138,8 @@ def without_repeated_passages(docs: DataFrame) -> DataFrame:
         F.collect_list(F.when(F.col("whole"), F.col("number"))).alias("whole"),
         F.collect_list(F.when(~F.col("whole"), F.col("number"))).alias("look"),
     )
-    # Both joins below read the same shuffled texts.
+    # Both joins below read the same shuffled texts, as long as they take the same columns of them
+    # and ``doc`` can't be null, which would add a filter to one.
     placed = texts.repartition("doc")
 
     def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -150,7 +151,7 @@ def without_repeated_passages(docs: DataFrame) -> DataFrame:
                 columns = [np.full(len(starts), doc), starts.astype(np.int32), ranks]
                 yield pa.record_batch([pa.array(c) for c in columns], ["doc", "start", "rank"])
 
-    looked = placed.join(lists.where(F.size("look") > 0), "doc").select("doc", "text", "look")
+    looked = placed.join(lists.where(F.size("look") > 0), "doc").select("doc", "doc_id", "text", "look")
     last_round = repeated(looked.mapInArrow(strings, "doc long, start int, rank long"), "rank")
     starts = last_round.groupBy("doc").agg(F.collect_list("start").alias("starts"))
     found = placed.join(lists.select("doc", "whole"), "doc", "left").join(starts, "doc", "left")
