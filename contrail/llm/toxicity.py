@@ -7,6 +7,7 @@ probabilities is the expected severity.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -18,6 +19,8 @@ from pyspark.sql import functions as F
 from contrail.llm.labels import labelled_sample
 
 GRADES = 3
+# Thai to Burmese, Khmer, kana and Chinese characters.
+UNSPACED = re.compile("[\u0e00-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
 
 
 @dataclass(frozen=True)
@@ -29,12 +32,19 @@ class SeverityModel:
 
 
 def stems_of(text: str | None) -> set[str]:
-    """The first four and six letters of a text's words, in lower case without the punctuation.
+    """The first four and six letters of a text's words, and pieces of all of a longer word.
 
-    Stems catch inflected and compound forms, which whole words miss in most languages.
+    Case and the punctuation around a word don't count. Stems catch inflected and compound forms,
+    which whole words miss in most languages. Words of more than six letters also give every four
+    letters in a row, so their later parts count as well. In scripts that put no spaces between
+    words, a "word" is a whole sentence and its words are short: there, every two letters count.
     """
     words = {w.strip(".,;:!?\"'()[]*") for w in (text or "").lower().split()}
-    return {w[:4] for w in words} | {w[:6] for w in words}
+    stems = {w[:4] for w in words} | {w[:6] for w in words}
+    stems.update(w[i : i + 4] for w in words if len(w) > 6 for i in range(1, len(w) - 3))
+    if UNSPACED.search(text or ""):
+        stems.update(w[i : i + 2] for w in words if UNSPACED.search(w) for i in range(len(w) - 1))
+    return stems
 
 
 def telling_stems(row: np.ndarray, column: np.ndarray, toxic: np.ndarray, least: float = 25.0) -> np.ndarray:

@@ -42,6 +42,20 @@ def test_toxic_documents_are_found(tables):
     assert {900, 901, 902} <= {r["doc_id"] for r in left.collect()}
 
 
+@pytest.mark.parametrize("alphabet, bad", [("天地人山川日月水火木金土", "毒罵"), ("abcdefgh", "zork")])
+def test_toxic_words_inside_unspaced_sentences_are_found(spark, alphabet, bad):
+    rng = random.Random(8)
+    docs, labels = [], []
+    for i in range(600):
+        sentence, toxic = "".join(rng.choices(alphabet, k=60)), int(i % 4 < 2)
+        place = rng.randint(20, 40)
+        docs.append((i, sentence[:place] + bad * toxic + sentence[place:]))
+        labels.append((i, toxic))
+    docs, labels = spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(labels, "doc_id long, toxic int")
+    got = severity_of_documents(docs, labels.where("doc_id % 2 = 0")).join(labels.withColumnRenamed("toxic", "label"), "doc_id")
+    assert got.where("doc_id % 2 = 1 and toxic != (label = 1)").count() == 0
+
+
 def test_quality_of_held_out_documents(tables):
     docs, labels = tables
     got = quality_of_documents(docs, labels)
