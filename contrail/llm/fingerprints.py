@@ -3,7 +3,7 @@
 ``PrefixHashes`` holds the hash of every prefix of a text, so the hash of any span takes two
 look-ups. That answers whether two spans are equal, and a binary search over lengths finds how far
 two places agree. A fingerprint is the hash of the whole text and the smallest hashes of its spans,
-taken at the starts of words, which tell how much two texts have in common.
+taken at every place, which tell how much two texts have in common in any script.
 """
 
 from __future__ import annotations
@@ -22,7 +22,6 @@ PRIMES = (2147483629, 2147483587)
 BASES = (911382323, 972663749)
 SPAN = 24
 KEPT = 64
-SPACES = np.isin(np.arange(128), [9, 10, 11, 12, 13, 32])
 
 
 class _Powers:
@@ -76,12 +75,18 @@ class PrefixHashes:
         return low
 
     def sketch(self, span: int = SPAN, kept: int = KEPT) -> np.ndarray:
-        """The ``kept`` smallest 32-bit hashes of the spans that begin a word."""
-        blank = (self.codes < 128) & SPACES[np.minimum(self.codes, 127)]
-        starts = np.flatnonzero(~blank & np.concatenate([[True], blank[:-1]])[: len(blank)])
+        """The ``kept`` smallest 32-bit hashes of the spans from every place in the text.
+
+        A text shorter than ``span`` is one span.
+        """
+        if not len(self):
+            return np.empty(0, dtype=np.uint64)
+        starts = np.arange(max(1, len(self) - span + 1))
         hashes = self.spans(starts, np.minimum(starts + span, len(self)))
-        mixed = (hashes ^ hashes >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9)
-        return np.unique(mixed >> np.uint64(32))[:kept]
+        mixed = (hashes ^ hashes >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9) >> np.uint64(32)
+        # Hashes spread evenly, so the smallest ones nearly always lie below this bound.
+        low = np.unique(mixed[mixed < 2**32 * 4 * kept // len(mixed)])
+        return (low if len(low) >= kept else np.unique(mixed))[:kept]
 
     def fingerprint(self) -> str:
         """The whole text's length and hash, then the sketch, in hexadecimal digits."""

@@ -31,6 +31,22 @@ def test_likeness_follows_what_texts_share():
     assert mark("") != mark(" ") != mark("  ")
 
 
+def test_likeness_of_texts_without_spaces():
+    rng = random.Random(5)
+    text, other = ("".join(chr(rng.randint(0x4E00, 0x9FFF)) for _ in range(5000)) for _ in range(2))
+    mark = lambda t: PrefixHashes(t).fingerprint()
+    assert 0.3 < likeness(mark(text), mark(text[:2500] + other[2500:])) < 0.7
+    assert likeness(mark(text), mark(text[:24] + other[24:])) < 0.1
+    assert likeness(mark(text), mark("x" + text[1:])) > 0.9
+
+
+def test_edited_copies_without_spaces(spark):
+    rng = random.Random(7)
+    rows = [(i, "".join(rng.choices("abcdefgh", k=5000))) for i in range(6)]
+    got = fingerprints_of_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert all(0.3 < r["near_edited"] < 0.7 and r["near_next"] < 0.1 for r in got)
+
+
 def test_edited_copies(spark):
     rng = random.Random(3)
     texts = {i * 3: "".join(rng.choices("ab é🙂\n", k=rng.choice([0, 1, 2, 9, 300]))) for i in range(150)}
