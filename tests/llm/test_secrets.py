@@ -61,6 +61,23 @@ def test_random_strings_are_found_and_words_are_not(spark):
     assert not any(got[i] for i in got if i >= 100)
 
 
+def test_keys_of_every_encoding_are_found_among_prose(spark):
+    rng = random.Random(10)
+    prose = (
+        "The night train to the harbour was late again, and the passengers were waiting on the platform with their "
+        "luggage. Nobody knew whether another one would come before the morning, so some of them went back to the town."
+    )
+    names = ["internationalization", "GetCustomerAccountByIdentifier", "MAXIMUM_CONNECTION_TIMEOUT", "the/harbour/trains/2024/05/17/late.html"]
+    encodings = [string.ascii_lowercase, string.ascii_uppercase, string.ascii_uppercase + "234567",
+                 string.ascii_lowercase + string.digits, string.ascii_letters + string.digits + "+/"]
+    keys = ["".join(rng.choices(e, k=32)) for e in encodings for _ in range(20)]
+    rows = [(i, f"see {k} there") for i, k in enumerate(keys)] + [(1000 + i, f"{prose} {names[i % 4]}") for i in range(2000)]
+    got = {r["doc_id"]: r["spans"] for r in secrets_of_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    for first in range(0, len(keys), 20):
+        assert sum(got[i] == "random:4:36" for i in range(first, first + 20)) >= 18
+    assert not any(got[i] for i in got if i >= 1000)
+
+
 def test_odd_rows(spark):
     schema = "doc_id long, text string, base string, random int, document int"
     got = with_secrets(spark.createDataFrame([(None, None, None, None, None), (1, "", "b", 1, 2), (1, "", "b", 1, 2)], schema))
