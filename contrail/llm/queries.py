@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from contrail.llm import (
     fingerprints,
+    importance,
     line_dedup,
     mixing,
     near_duplicates,
@@ -84,3 +85,9 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mixing.mix(sizes).select(
         "item.doc_id", "item.size", "source_size", "target", (F.col("copies") * F.col("item.size")).alias("taken")
     )
+
+
+def sample_like_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, its weight by how much its words resemble the benchmark's, and its rank in the draw."""
+    docs, target = read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark")
+    return importance.importance_sample(docs, target, percent=10, longest=1)
