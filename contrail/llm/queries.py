@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.llm import (
+    contamination,
     fingerprints,
     importance,
     line_dedup,
@@ -91,3 +92,16 @@ def sample_like_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document, its weight by how much its words resemble the benchmark's, and its rank in the draw."""
     docs, target = read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark")
     return importance.importance_sample(docs, target, percent=10, longest=1)
+
+
+def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, its words that stand in passages of the benchmark, and from which items."""
+    docs, items = read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark")
+    return contamination.contamination(docs, items, size=10).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
