@@ -112,39 +112,43 @@ def rarest_first(phrases: DataFrame, index: DataFrame) -> DataFrame:
     return steps.where(F.size("steps") == F.size("phrase"))
 
 
-def _search(index: DataFrame, phrases: DataFrame, longest: int, keep: Column) -> DataFrame:
-    """Follow the ``steps`` of each phrase; ``keep`` thins the candidates ``at`` by the ``places`` of a term."""
-    postings = index.where(F.col("term") != DIRECTORY).select("segment", "term", "places")
-    found = phrases.withColumn("step", F.col("steps")[0]).withColumn("term", F.col("step.term"))
-    found = found.join(postings, "term").select("segment", "phrase", "steps", "step", F.col("places").alias("at"))
-    for number in range(1, longest):
-        step = F.col("steps")[F.lit(number) % F.size("steps")]
-        found = found.withColumns({"moved": step["offset"] - F.col("step.offset"), "step": step, "term": step["term"]})
-        found = found.join(postings, ["segment", "term"]).withColumn("at", keep).where(F.size("at") > 0)
-        found = found.select("segment", "phrase", "steps", "step", "at")
-    return found
-
+def _search(index: DataFrame, phrases: DataFrame, candidates: Column, kept: Column) -> DataFrame:
+    """``segment``, ``phrase`` and ``place`` of the ``candidates`` that every term of a phrase keeps.
 
-def phrase_matches(index: DataFrame, phrases: DataFrame, longest: int) -> DataFrame:
+    ``candidates`` is worked out from the ``places`` of the rarest term, ``kept`` thins them (``at``) by the
+    ``places`` of another one; both may use the ``step``. The second rarest term is asked first and
+    alone, so the lists of the others are read for the few candidates that are left.
+    """
+    postings = index.where(F.col("term") != DIRECTORY).select("segment", "term", "places")
+    ordered = rarest_first(phrases, index)
+    rarest = ordered.withColumn("step", F.col("steps")[0]).withColumn("term", F.col("step.term")).join(postings, "term")
+    second = F.col("steps")[F.least(F.size("steps") - 1, F.lit(1))]
+    asked = rarest.select("segment", "phrase", "steps", candidates.alias("at"), second.alias("step"))
+    place = ["segment", "term"]
+    left = asked.withColumn("term", F.col("step.term")).join(postings, place).withColumn("at", kept).where(F.size("at") > 0)
+    every = left.select("segment", "phrase", "at", F.explode("steps").alias("step")).withColumn("term", F.col("step.term"))
+    found = every.join(postings, place).select("segment", "phrase", F.explode(kept).alias("place"))
+    return found.groupBy("segment", "phrase", "place").count().where(F.col("count") == F.size("phrase")).drop("count")
+
+
+def phrase_matches(index: DataFrame, phrases: DataFrame) -> DataFrame:
     """Where the ``phrases`` occur word for word: ``segment``, ``phrase`` and ``place``, that of the first word.
 
-    ``longest`` is the most terms that a phrase has. Both tables are read several times, so pass stored ones.
+    Both tables are read several times, so pass stored ones.
     """
-    keep = F.array_intersect("places", F.transform("at", lambda place: place + F.col("moved")))
-    found = _search(index, rarest_first(phrases, index), longest, keep)
-    starts = F.transform("at", lambda place: place - F.col("step.offset"))
-    return found.select("segment", "phrase", F.explode(starts).alias("place"))
+    moved = F.transform("at", lambda place: place + F.col("step.offset"))
+    kept = F.transform(F.array_intersect("places", moved), lambda place: place - F.col("step.offset"))
+    return _search(index, phrases, F.transform("places", lambda place: place - F.col("step.offset")), kept)
 
 
-def proximity_matches(index: DataFrame, phrases: DataFrame, longest: int, within: int) -> DataFrame:
+def proximity_matches(index: DataFrame, phrases: DataFrame, within: int) -> DataFrame:
     """Where all terms of a phrase stand near its rarest term, in any order.
 
     Columns: ``segment``, ``phrase`` and ``place``, that of the rarest term; each other term occurs at most
-    ``within`` words before or after it. For ``longest`` and the tables see ``phrase_matches``.
+    ``within`` words before or after it. Both tables are read several times, so pass stored ones.
     """
-    near = lambda place: F.exists("places", lambda other: F.abs(other - place) <= within)
-    found = _search(index, rarest_first(phrases, index), longest, F.filter("at", near))
-    return found.select("segment", "phrase", F.explode("at").alias("place"))
+    near = F.filter("at", lambda place: F.exists("places", lambda other: F.abs(other - place) <= within))
+    return _search(index, phrases, F.col("places"), near)
 
 
 def contamination(docs: DataFrame, items: DataFrame, size: int = 10) -> DataFrame:
@@ -161,7 +165,7 @@ def contamination(docs: DataFrame, items: DataFrame, size: int = 10) -> DataFram
     directory = docs.sparkSession.createDataFrame([(DIRECTORY,)], "term long")
     wanted = stored(windows.select(F.explode("phrase").alias("term")).union(directory).distinct(), "terms")
     index = stored(positional_index(docs).join(wanted, "term", "left_semi"), "index")
-    matches = phrase_matches(index, windows.select("phrase").distinct(), size)
+    matches = phrase_matches(index, windows.select("phrase").distinct())
     matches = stored(matches.withColumn("row", F.shiftright("place", ROW_BITS)), "matches")
 
     document = ["segment", "row"]

@@ -74,14 +74,14 @@ def test_terms_near_each_other(spark, corpus):
 
     texts = [words(t) for _, t in docs]
     exact = [len(p) for p in phrases for own in texts for _ in places(own, p)]
-    assert matched(phrase_matches(index, asked, 3)) == sorted(exact)
+    assert matched(phrase_matches(index, asked)) == sorted(exact)
     count = {w: sum(own.count(w) for own in texts) for p in phrases for w in p}
     near = []
     for phrase in phrases:
         rarest = min(phrase, key=lambda w: (count[w], phrase.index(w)))
         for own in texts:
             near += [len(phrase) for i in places(own, [rarest]) if set(phrase) <= set(own[max(0, i - 4) : i + 5])]
-    assert matched(proximity_matches(index, asked, 3, within=4)) == sorted(near)
+    assert matched(proximity_matches(index, asked, within=4)) == sorted(near)
 
 
 def test_odd_tables(spark):
