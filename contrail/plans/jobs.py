@@ -9,7 +9,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from contrail.plans import approximate, delays, feed, fleet, network, quality, reports, traffic
+from contrail.operators.lineage import scratch_path
+from contrail.plans import (
+    approximate,
+    causes,
+    connections,
+    delays,
+    feed,
+    fleet,
+    history,
+    network,
+    quality,
+    reports,
+    traffic,
+    wide,
+)
 from contrail.sources.tables import AirlineTables
 
 # The year the yearly reports use when none is given: the last full year of the data.
@@ -327,3 +341,49 @@ def delay_forecast_by_carrier(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def carrier_on_time_by_route_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     return delays.carrier_on_time_by_route_month(airline_tables(spark, tables_dir).flights)
+
+
+def flight_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = airline_tables(spark, tables_dir)
+    return history.flight_version_history(t.flights, t.flight_lines)
+
+
+def restated_delay_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = airline_tables(spark, tables_dir)
+    return history.restated_delay_report(t.flights, t.flight_lines)
+
+
+def flights_wide_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The wide table as written to a new folder on the cluster's shared storage."""
+    t = airline_tables(spark, tables_dir)
+    table = wide.flights_wide_table(t.flights, t.airlines, t.aircrafts)
+    return wide.write_flights_wide_table(table, scratch_path(spark, "flights-wide"))
+
+
+def inherited_delay_by_carrier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return connections.inherited_delay_by_carrier(airline_tables(spark, tables_dir).flights)
+
+
+def connections_by_airport(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return connections.connections_by_airport(airline_tables(spark, tables_dir).flights)
+
+
+def rebooking_after_cancellation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return connections.rebooking_after_cancellation(airline_tables(spark, tables_dir).flights)
+
+
+def same_day_journeys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Journeys from the busiest departure airport of the default year."""
+    flights = airline_tables(spark, tables_dir).flights
+    busiest = reports.top_airports(flights, DEFAULT_YEAR, 1).first()
+    return connections.same_day_journeys(flights, busiest["origin"] if busiest else "")
+
+
+def delay_causes_by_carrier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = airline_tables(spark, tables_dir)
+    return causes.delay_causes_by_carrier(t.flights, t.cause_reports)
+
+
+def cancellation_reasons_by_carrier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = airline_tables(spark, tables_dir)
+    return causes.cancellation_reasons_by_carrier(t.flights, t.cause_reports)

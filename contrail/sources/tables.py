@@ -62,11 +62,17 @@ FLIGHT_LINES_SCHEMA = T.StructType(
     ]
 )
 
+CAUSE_REPORTS_SCHEMA = T.StructType(
+    [T.StructField("report_id", T.LongType()), T.StructField("flight_id", T.LongType())]
+    + [T.StructField(name, T.StringType()) for name in ("kind", "cause", "minutes")]
+)
+
 SCHEMAS = {
     "flights": FLIGHTS_SCHEMA,
     "airlines": AIRLINES_SCHEMA,
     "aircrafts": AIRCRAFTS_SCHEMA,
     "flight_lines": FLIGHT_LINES_SCHEMA,
+    "cause_reports": CAUSE_REPORTS_SCHEMA,
 }
 
 
@@ -77,7 +83,7 @@ def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class AirlineTables:
-    """The four airline tables stored as ``<root>/<name>.parquet``.
+    """The airline tables stored as ``<root>/<name>.parquet``.
 
     Each property builds a fresh lazy scan, so a job pays only for the tables and columns
     it touches.
@@ -107,3 +113,7 @@ class AirlineTables:
     @cached_property
     def flight_lines(self) -> DataFrame:
         return self.table("flight_lines")
+
+    @cached_property
+    def cause_reports(self) -> DataFrame:
+        return self.table("cause_reports")

@@ -8,7 +8,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("flights", "airlines", "aircrafts", "flight_lines")
+TABLES = ("flights", "airlines", "aircrafts", "flight_lines", "cause_reports")
 
 
 @pytest.fixture(scope="session")
