@@ -31,7 +31,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from contrail.sources.feed import split_data_lines
 from contrail.sources.tables import FLIGHT_LINES_SCHEMA
-from contrail.streaming.store import MergedStore
+from contrail.streaming.store import VersionStore
 
 DELIVERIES_SCHEMA = T.StructType(
     [T.StructField("file_name", T.StringType()), T.StructField("ingest_ts", T.TimestampType())]
@@ -81,18 +81,18 @@ class DeliveredFeed:
     """
 
     def __init__(self, state_root: str, outputs: Sequence[BatchOutput]):
-        self.registry = MergedStore(f"{state_root.rstrip('/')}/deliveries", DELIVERIES_SCHEMA)
+        self.registry = VersionStore(f"{state_root.rstrip('/')}/deliveries", DELIVERIES_SCHEMA)
         self.outputs = list(outputs)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        accepted = self.registry.read_before(spark, batch_id)
+        accepted = self.registry.read_version(spark, batch_id - 1)
         lines, new_names = first_deliveries(batch, accepted)
         split = split_data_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             for output in self.outputs:
                 output.write_batch(split, batch_id)
-            self.registry.write(new_names, batch_id)
+            self.registry.write(accepted.unionByName(new_names), batch_id)
         finally:
             split.unpersist()
 

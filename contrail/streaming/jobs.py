@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from contrail.streaming.feed import BatchOutput, DeliveredFeed, read_delivered_lines, start_feed_stream
 from contrail.streaming.outputs import (
+    CorrectedTotals,
     FlightChanges,
     ParsedRows,
     RunningTotals,
@@ -109,6 +110,19 @@ def read_snapshot(spark: SparkSession, root: str) -> DataFrame:
     return flight_changes(root).snapshot(spark)
 
 
+def corrected_totals(flights: DataFrame, root: str) -> CorrectedTotals:
+    return CorrectedTotals(f"{root.rstrip('/')}/totals", flights)
+
+
+def run_corrected_totals(flights: DataFrame, landing_dir: str, root: str, files_per_trigger: int = 1) -> None:
+    """Bring the stored totals over ``flights`` up to date with what has been delivered."""
+    run_feed(flights.sparkSession, landing_dir, root, [corrected_totals(flights, root)], files_per_trigger)
+
+
+def read_corrected_totals(flights: DataFrame, root: str) -> DataFrame:
+    return corrected_totals(flights, root).read(flights.sparkSession)
+
+
 def run_daily_departures(
     spark: SparkSession, landing_dir: str, root: str, files_per_trigger: int = 1, lateness: str = "14 days"
 ) -> None:

@@ -12,12 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from contrail.functions import is_present, year_of
+from contrail.functions import blank, digits_value, flight_delay, is_present, year_of
 from contrail.operators.delays import scheduled_flights
 from contrail.operators.merge import latest_wins
 from contrail.sources.feed import invalid_lines_of, valid_rows_of
 from contrail.sources.tables import FLIGHT_FIELDS, FLIGHTS_SCHEMA
-from contrail.streaming.store import BatchStore, MergedStore, VersionStore
+from contrail.streaming.store import BatchStore, VersionStore
 
 PARSED_SCHEMA = T.StructType(
     [T.StructField("file_name", T.StringType()), T.StructField("line_no", T.LongType())]
@@ -45,6 +45,16 @@ CHANGES_SCHEMA = T.StructType(
     ]
 )
 
+SNAPSHOT_SCHEMA = T.StructType([*CHANGES_SCHEMA.fields, T.StructField("last_batch", T.LongType())])
+
+TOTAL_KEYS = ("year", "carrier_code", "origin")
+TOTAL_SUMS = ("flights", "departures", "scheduled", "delay_minutes")
+TOTALS_SCHEMA = T.StructType(
+    [T.StructField("year", T.IntegerType())]
+    + [T.StructField(name, T.StringType()) for name in TOTAL_KEYS[1:]]
+    + [T.StructField(name, T.LongType()) for name in TOTAL_SUMS]
+)
+
 
 class ParsedRows:
     """Valid lines as flight rows of text under ``<root>/rows``, invalid ones under ``<root>/quarantine``."""
@@ -137,55 +147,113 @@ def running_average_delay(root: str) -> RunningTotals:
     )
 
 
+def applying_rows(split: DataFrame) -> DataFrame:
+    """The delivered rows that can be applied to flights (an id of ASCII digits), with their delivery order."""
+    rows = valid_rows_of(split, keep=CHANGE_ORDER)
+    return rows.withColumn("flight_id", digits_value("flight_id")).where("flight_id is not null")
+
+
 class FlightChanges:
     """Delivered rows that correct or add flights: a log of changes, folded into snapshots.
 
-    Each batch logs its applying rows (a flight id of ASCII digits) with their delivery order;
-    ``merged_flights`` applies the log to the flights table, latest delivery per id winning
-    (merge on read). Rewriting the whole flights table per micro-batch would cost a full table
-    write every few seconds, so ``fold`` does it only when asked: it writes the merged table as a
-    new snapshot, which is the base from then on, and empties the log. A snapshot remembers which
-    delivery set each row, so a change that arrives after a newer one was folded still loses.
+    Each batch logs its applying rows with their delivery order; ``merged_flights`` applies the log to
+    the flights table, latest delivery per id winning (merge on read). Rewriting the whole flights
+    table per micro-batch would cost a full table write every few seconds, so ``fold`` does it only
+    when asked: it writes the merged table as a new snapshot, which is the base from then on. A
+    snapshot remembers the last batch in it, so the log before it is never read again, and
+    which delivery set each row, so a change that arrives after a newer one was folded still loses.
     """
 
     def __init__(self, root: str):
-        self.log = MergedStore(f"{root}/log", CHANGES_SCHEMA)
-        self.snapshots = VersionStore(f"{root}/snapshots", CHANGES_SCHEMA)
+        self.log = BatchStore(f"{root}/log", CHANGES_SCHEMA)
+        self.snapshots = VersionStore(f"{root}/snapshots", SNAPSHOT_SCHEMA)
 
     def write_batch(self, split: DataFrame, batch_id: int) -> None:
-        rows = valid_rows_of(split, keep=CHANGE_ORDER)
-        flight_id = F.when(F.col("flight_id").rlike(r"^[0-9]+\z"), F.col("flight_id").try_cast("bigint"))
-        changes = rows.withColumn("flight_id", flight_id).where(F.col("flight_id").isNotNull())
-        self.log.write(changes, batch_id)
+        self.log.write(applying_rows(split), batch_id)
 
     def merged_flights(self, flights: DataFrame) -> DataFrame:
-        """The last snapshot, or ``flights`` before the first, with every logged change applied.
+        """The last snapshot, or ``flights`` before the first, with every later change applied.
 
         One row per flight id.
         """
-        return self._merged(flights, self.snapshots.newest(flights.sparkSession)).select(*FLIGHT_FIELDS)
-
-    def _merged(self, flights: DataFrame, version: int) -> DataFrame:
         spark = flights.sparkSession
+        return self._merged(flights, self.snapshots.newest(spark), self.log.last_batch(spark)).select(*FLIGHT_FIELDS)
+
+    def _merged(self, flights: DataFrame, version: int, last_batch: int) -> DataFrame:
+        spark, folded = flights.sparkSession, -1
         if version < 0:
             unset = {name: F.lit(None).cast(CHANGES_SCHEMA[name].dataType) for name in CHANGE_ORDER}
             base = flights.select(*FLIGHT_FIELDS).withColumns(unset)
         else:
             base = self.snapshots.read_version(spark, version)
+            folded = base.select("last_batch").first()[0]
         delivered = F.col("ingest_ts").isNotNull()
-        # Folders of the log that are out of use only repeat changes, which alters no winner.
-        changes = self.log.read(spark).unionByName(base.where(delivered))
+        changes = self.log.read_between(spark, folded, last_batch + 1)
+        changes = changes.unionByName(base.where(delivered).select(*changes.columns))
         return latest_wins(base.where(~delivered), changes, "flight_id", CHANGE_ORDER, [*FLIGHT_FIELDS[1:], *CHANGE_ORDER])
 
     def fold(self, flights: DataFrame) -> None:
-        """Write a new snapshot and empty the log; call it between runs of the stream.
-
-        If it stops before the log is empty, the changes are applied again to the same effect.
-        """
-        version = self.snapshots.newest(flights.sparkSession)
-        self.snapshots.write(self._merged(flights, version), version + 1)
-        self.log.clear(flights.sparkSession)
+        """Write a new snapshot; call it between runs of the stream."""
+        spark = flights.sparkSession
+        version, last_batch = self.snapshots.newest(spark), self.log.last_batch(spark)
+        merged = self._merged(flights, version, last_batch)
+        self.snapshots.write(merged.withColumn("last_batch", F.lit(last_batch).cast("long")), version + 1)
 
     def snapshot(self, spark: SparkSession) -> DataFrame:
         """The flights table as last folded."""
         return self.snapshots.read_version(spark, self.snapshots.newest(spark)).select(*FLIGHT_FIELDS)
+
+
+def flight_totals(flights: DataFrame) -> DataFrame:
+    """Per year, carrier and origin: flights, departures, scheduled flights and their minutes of delay."""
+    scheduled = is_present("sched_dep").cast("int")
+    rows = flights.select(
+        year_of("flight_date").alias("year"),
+        blank("carrier_code").alias("carrier_code"),
+        blank("origin").alias("origin"),
+        F.lit(1).alias("flights"),
+        is_present("actual_dep").cast("int").alias("departures"),
+        scheduled.alias("scheduled"),
+        F.when(scheduled == 1, flight_delay()).otherwise(0).alias("delay_minutes"),
+    )
+    return summed_totals(rows.where("year is not null"))
+
+
+def summed_totals(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*TOTAL_KEYS).agg(*[F.sum(name).cast("bigint").alias(name) for name in TOTAL_SUMS])
+
+
+class CorrectedTotals:
+    """Totals over ``flights``, kept current as corrections are delivered.
+
+    The first batch counts the whole table once. From then on only the flights that a batch
+    mentions are counted: as they were before it, to be taken away, and as they are after it, to be
+    added. A correction can so move a flight to another row, and a row left without flights is not read.
+    """
+
+    def __init__(self, root: str, flights: DataFrame):
+        self.log = BatchStore(f"{root}/log", CHANGES_SCHEMA)
+        self.totals = VersionStore(f"{root}/totals", TOTALS_SCHEMA)
+        self.flights = flights.select(*FLIGHT_FIELDS)
+
+    def write_batch(self, split: DataFrame, batch_id: int) -> None:
+        spark = split.sparkSession
+        self.log.write(applying_rows(split), batch_id)
+        changes = self.log.read_between(spark, batch_id - 1, batch_id + 1)
+        mentioned = changes.select("flight_id").distinct()
+        earlier = self.log.read_between(spark, -1, batch_id).join(mentioned, "flight_id", "left_semi")
+        stored = self.flights.join(mentioned, "flight_id", "left_semi")
+
+        def merged(delivered: DataFrame) -> DataFrame:
+            return flight_totals(latest_wins(stored, delivered, "flight_id", CHANGE_ORDER, FLIGHT_FIELDS[1:]))
+
+        gone = merged(earlier).withColumns({name: -F.col(name) for name in TOTAL_SUMS})
+        known = self.totals.read_version(spark, batch_id - 1) if batch_id else flight_totals(self.flights.distinct())
+        totals = summed_totals(known.unionByName(gone).unionByName(merged(earlier.unionByName(changes))))
+        self.totals.write(totals, batch_id)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The totals after the last completed batch, or those of ``flights`` before the first."""
+        version = self.totals.newest(spark)
+        totals = flight_totals(self.flights.distinct()) if version < 0 else self.totals.read_version(spark, version)
+        return totals.where("flights > 0")

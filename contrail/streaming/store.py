@@ -5,8 +5,8 @@ committed. Every table here writes batch ``n`` to a folder that ``n`` alone name
 overwrite, and never reads that folder while doing so. A replay therefore puts the same rows in
 the same place. Batch ids count up from 0 without gaps.
 
-``BatchStore`` holds results and keeps a folder per batch. The state of a job is read in every
-batch, so ``MergedStore`` and ``VersionStore`` keep it in few folders however long the job runs.
+``BatchStore`` keeps a folder per batch, for rows that are only added to. ``VersionStore`` rewrites a small
+table in every batch, so it stays in two folders however long the job runs.
 """
 
 from __future__ import annotations
@@ -32,12 +32,17 @@ class Store:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The rows of all folders; none before the first write."""
+        rows = self._with_folder(spark)
+        return spark.createDataFrame([], self.schema) if rows is None else rows.select(*self.schema.fieldNames())
+
+    def _with_folder(self, spark: SparkSession) -> DataFrame | None:
+        """The rows of all folders with the number of their folder, None before the first write."""
         try:
-            return spark.read.schema(self.schema).parquet(self.root).select(*self.schema.fieldNames())
+            return spark.read.schema(self.schema).parquet(self.root)
         except AnalysisException as error:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
-            return spark.createDataFrame([], self.schema)
+            return None
 
     def _write(self, df: DataFrame, number: int) -> None:
         df.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(self.path(number))
@@ -50,43 +55,21 @@ class Store:
 
 
 class BatchStore(Store):
-    """A result table with one folder per micro-batch."""
+    """A table that grows by one folder per micro-batch."""
 
     folder = "batch_id"
 
     def write(self, df: DataFrame, batch_id: int) -> None:
         self._write(df, batch_id)
 
+    def read_between(self, spark: SparkSession, after: int, before: int) -> DataFrame:
+        """The rows of the batches in between, both ends left out; other folders are not read."""
+        return self._read(spark, list(range(after + 1, before)))
 
-class MergedStore(Store):
-    """Rows gathered from all micro-batches, in as many folders as the batch count has binary digits.
-
-    Folder ``k`` holds the rows of ``2^k`` batches in a row. As in binary counting, a batch that
-    finds folders 0 to ``k - 1`` in use moves their rows and its own to folder ``k``. The folders
-    left behind are out of use until they are overwritten.
-    """
-
-    folder = "level"
-
-    @staticmethod
-    def levels(batches: int) -> list[int]:
-        """The folders in use after so many batches."""
-        return [k for k in range(batches.bit_length()) if batches >> k & 1]
-
-    def write(self, df: DataFrame, batch_id: int) -> None:
-        before, after = self.levels(batch_id), self.levels(batch_id + 1)
-        merged = [k for k in before if k not in after]
-        rows = df.select(*self.schema.fieldNames())
-        self._write(rows.unionByName(self._read(df.sparkSession, merged)) if merged else rows, after[0])
-
-    def read_before(self, spark: SparkSession, batch_id: int) -> DataFrame:
-        """The rows of the batches before ``batch_id``, each once."""
-        return self._read(spark, self.levels(batch_id))
-
-    def clear(self, spark: SparkSession) -> None:
-        """Leave every folder without rows, ready for the next batch."""
-        for level in sorted({int(f.split(f"/{self.folder}=")[1].split("/")[0]) for f in self.read(spark).inputFiles()}):
-            self._write(spark.createDataFrame([], self.schema), level)
+    def last_batch(self, spark: SparkSession) -> int:
+        """The newest batch with rows, -1 when there is none."""
+        rows = self._with_folder(spark)
+        return -1 if rows is None else rows.agg(F.coalesce(F.max(self.folder), F.lit(-1))).first()[0]
 
 
 class VersionStore(Store):

@@ -10,7 +10,7 @@ from contrail.plans.feed import ingest_flight_lines, quarantine_flight_lines, up
 from contrail.sources.tables import FLIGHT_FIELDS, FLIGHT_LINES_SCHEMA, FLIGHTS_SCHEMA
 from contrail.streaming import jobs
 from contrail.streaming.feed import DeliveredFeed
-from contrail.streaming.outputs import ParsedRows
+from contrail.streaming.outputs import ParsedRows, flight_totals
 
 HEADER = ",".join(FLIGHT_FIELDS)
 T0 = datetime.datetime(2019, 11, 1, 8, 0, 0)
@@ -172,7 +172,6 @@ def test_folding_changes_no_row_and_later_changes_apply(spark, tmp_path):
         merged = sorted(map(tuple, jobs.read_upserted(flights, root).collect()), key=repr)
         for _ in range(2):
             jobs.fold_changes(flights, root)
-            assert jobs.flight_changes(root).log.read(spark).count() == 0
             assert sorted(map(tuple, jobs.read_snapshot(spark, root).collect()), key=repr) == merged
     land_each(spark, [r for r in rows if r[4] == T0 + datetime.timedelta(days=1)], landing)
     jobs.run_upsert(spark, landing, root)
@@ -189,9 +188,9 @@ def test_state_stays_in_few_folders_and_replay_changes_nothing(spark, tmp_path):
         for _ in range(2):  # the second time is a replay
             handler(lines_frame(spark, batch), batch_id)
         assert [tuple(r) for r in totals.read(spark).collect()] == [(2019, "AAA", batch_id + 1)]
-        known = handler.registry.read_before(spark, batch_id + 1)
+        known = handler.registry.read_version(spark, batch_id)
         assert sorted(r.file_name for r in known.collect()) == names[: batch_id + 1]
-    assert len(list((tmp_path / "state" / "deliveries").glob("level=*"))) == 4
+    assert len(list((tmp_path / "state" / "deliveries").glob("turn=*"))) == 2
     assert len(list((tmp_path / "departures").glob("turn=*"))) == 2
 
 
@@ -206,3 +205,31 @@ def test_a_delivery_split_over_two_batches_is_taken_whole(spark, tmp_path):
     got = sorted((r.file_name, r.line_no) for r in ParsedRows(f"{root}/parsed").read_rows(spark).collect())
     expected = sorted((r.file_name, r.line_no) for r in ingest_flight_lines(lines_frame(spark, first_file)).collect())
     assert got == expected and len(got) == 2
+
+
+def test_corrected_totals_equal_a_full_count_after_every_batch(spark, tmp_path):
+    root = str(tmp_path)
+    flights = [(i, "XX", "1", "2019-10-30", "AAA", "BBB", "N1", "10:00:00", "12:00:00", "10:07:00", None, "9") for i in range(12)]
+    flights = spark.createDataFrame(flights + flights[:5], FLIGHTS_SCHEMA)
+    batches = [
+        [line(i, origin=origin, date=date, dep=dep, carrier=carrier) for i in some]
+        for some, origin, date, dep, carrier in (
+            (range(3), "CCC", "2019-10-30", "", "XX"),  # cancelled, from another airport
+            (range(2, 14), "AAA", "2018-01-01", "11:00:00", "YY"),  # another year, and new flights
+            (range(14), "CCC", "n/a", "11:00:00", "YY"),  # without a year they leave the totals
+            (range(1), "AAA", "2019-01-01", "11:00:00", ""),
+        )
+    ]
+    totals = jobs.corrected_totals(flights, root)
+    handler = DeliveredFeed(f"{root}/state", [totals])
+    assert sorted(totals.read(spark).collect()) == sorted(flight_totals(flights.distinct()).collect())
+    delivered = []
+    for batch_id, texts in enumerate(batches):
+        at = T0 + datetime.timedelta(days=batch_id)
+        own = [(0, f"{batch_id}.csv", no, text, at) for no, text in enumerate([HEADER, *texts], 1)]
+        again = [(0, "0.csv", no, text, at) for no, text in enumerate([HEADER, *batches[0]], 1)] if batch_id else []
+        for _ in range(2):  # the second time is a replay
+            handler(lines_frame(spark, own + again), batch_id)
+        delivered += own + again
+        merged = upsert_flight_corrections(flights, lines_frame(spark, delivered))
+        assert sorted(totals.read(spark).collect()) == sorted(flight_totals(merged).collect())
