@@ -18,6 +18,7 @@ from contrail.plans import (
     feed,
     fleet,
     history,
+    models,
     network,
     quality,
     reports,
@@ -387,3 +388,15 @@ def delay_causes_by_carrier(spark: SparkSession, tables_dir: str) -> DataFrame:
 def cancellation_reasons_by_carrier(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = airline_tables(spark, tables_dir)
     return causes.cancellation_reasons_by_carrier(t.flights, t.cause_reports)
+
+
+def cancellation_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.cancellation_classifier(airline_tables(spark, tables_dir).flights)
+
+
+def airport_delay_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.airport_delay_clusters(airline_tables(spark, tables_dir).flights)
+
+
+def carrier_similarity_by_routes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.carrier_similarity_by_routes(airline_tables(spark, tables_dir).flights)
