@@ -25,6 +25,7 @@ from contrail.llm.ranking import number_within
 from contrail.operators.lineage import cut_lineage
 
 CAPACITY = 2048
+END_OF_TEXT = "<|endoftext|>"
 # How the byte-level vocabulary splits a text before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -32,7 +33,8 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 @lru_cache(maxsize=2)
 def _encoding(ranks: bytes) -> tiktoken.Encoding:
     merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-    return tiktoken.Encoding("documents", pat_str=PATTERN, mergeable_ranks=merges, special_tokens={})
+    markers = {END_OF_TEXT: len(merges)}
+    return tiktoken.Encoding("documents", pat_str=PATTERN, mergeable_ranks=merges, special_tokens=markers)
 
 
 def read_vocabulary(folder: str | None = None) -> bytes:
@@ -45,8 +47,8 @@ def token_pieces(docs: DataFrame, vocabulary: bytes, capacity: int = CAPACITY) -
     """Each document's token ids, closed by id 0 and cut into pieces of at most ``capacity``.
 
     Only documents longer than ``capacity`` are cut; the first piece takes what is left over and
-    the others are full. A null text counts as empty, and a marker of a special token in a text is
-    ordinary text. Columns: ``doc_id``, ``piece`` (from 0), ``start``, ``length``, ``ids_crc32``
+    the others are full. A null text counts as empty, and the end-of-text marker is one
+    token, the one after the vocabulary. Columns: ``doc_id``, ``piece`` (from 0), ``start``, ``length``, ``ids_crc32``
     (of the ids as little-endian unsigned 32-bit numbers). Equal rows of ``docs`` give equal
     pieces, which are packed each.
     """
@@ -57,7 +59,7 @@ def token_pieces(docs: DataFrame, vocabulary: bytes, capacity: int = CAPACITY) -
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-                ids = encoding.encode_to_numpy(text.as_py() or "", disallowed_special=()).astype("<u4")
+                ids = encoding.encode_to_numpy(text.as_py() or "", allowed_special="all").astype("<u4")
                 ids = np.append(ids, np.uint32(0))
                 cuts = [0, *range((len(ids) - 1) % capacity + 1, len(ids) + 1, capacity)]
                 for piece, (start, end) in enumerate(zip(cuts, cuts[1:])):

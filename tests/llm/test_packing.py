@@ -21,7 +21,6 @@ def test_pieces_hold_the_documents_ids(spark):
     rows = [(i, t) for i, t in enumerate(texts)] + [(7, texts[7])]
     got = packed_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     by_doc, by_sequence = defaultdict(list), defaultdict(list)
     for r in got:
         by_doc[r["doc_id"]].append(r)
@@ -42,7 +41,8 @@ def test_pieces_hold_the_documents_ids(spark):
             assert offset == at
             at += length
         assert at <= 2048
-    assert len(by_sequence) <= 1.05 * sum(r["length"] for r in got) / 2048 + 1
+    alone = sum(r["length"] > 1024 for r in got)  # no two of these fit together
+    assert len(by_sequence) <= max(alone, 1.05 * sum(r["length"] for r in got) / 2048) + 1
 
 
 def test_no_documents(spark):
