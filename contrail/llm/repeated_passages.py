@@ -1,8 +1,8 @@
-"""Removing long byte strings that occur more than once, by distributed prefix doubling.
+"""Removing long byte strings that occur more than once, by ranks of growing prefixes.
 
-Prefix doubling ranks positions by a short prefix, drops those whose rank is unique, and ranks
-the rest again by longer prefixes until the threshold is reached. A rank is a hash here, so equal
-strings get equal ranks without numbering them, and Spark sorts rank and position pairs.
+As in prefix doubling, positions are ranked by a short prefix, those whose rank is unique drop out,
+and the rest are ranked again by longer prefixes until the threshold is reached. A rank is a hash of
+the prefix itself, not a number built from two shorter ranks, and Spark sorts rank and position pairs.
 
 Not every position is sorted. Each string of ``LENGTH`` bytes is led by the smallest 32-byte hash
 among its first ``REACH`` places, and strings in a row with the same leader form a run, about one
@@ -28,6 +28,8 @@ from contrail.operators.lineage import cut_lineage
 LENGTH = 400
 SEED = 32
 REACH = 150
+DOCUMENT = ["doc", "digest"]
+"""The key of a document: its id, and a hash of its text."""
 
 
 @dataclass(frozen=True)
@@ -94,19 +96,19 @@ def repeated(rows: DataFrame, rank: str) -> DataFrame:
 
 
 def _runs_to_look_at(runs: DataFrame) -> DataFrame:
-    """``doc``, ``number`` and ``whole``: the runs that repeat as a whole, and those to go through.
+    """The key of the document, ``number`` and ``whole``: the runs that repeat as a whole, and those to go through.
 
     What goes through position by position are the runs that may repeat in part, and of each whole
     run with the same core one copy, for these to be compared with.
     """
     alive = cut_lineage(repeated(runs, "core"))
-    totals = alive.groupBy("whole").agg(F.count("*").alias("copies"), F.min(F.struct("doc", "number")).alias("one"))
+    totals = alive.groupBy("whole").agg(F.count("*").alias("copies"), F.min(F.struct(*DOCUMENT, "number")).alias("one"))
     ranked = cut_lineage(alive.join(totals, "whole"))
     partly, entire = ranked.where("copies = 1"), ranked.where("copies > 1")
-    partners = entire.where(F.col("one") == F.struct("doc", "number"))
+    partners = entire.where(F.col("one") == F.struct(*DOCUMENT, "number"))
     partners = partners.join(partly.select("core").distinct(), "core", "left_semi")
-    look = partly.select("doc", "number").unionByName(partners.select("doc", "number"))
-    whole = entire.select("doc", "number", F.lit(True).alias("whole"))
+    look = partly.select(*DOCUMENT, "number").unionByName(partners.select(*DOCUMENT, "number"))
+    whole = entire.select(*DOCUMENT, "number", F.lit(True).alias("whole"))
     return whole.unionByName(look.withColumn("whole", F.lit(False)))
 
 
@@ -118,43 +120,49 @@ def without_repeated_passages(docs: DataFrame) -> DataFrame:
     ``n_removed``, ``n_spans`` (stretches removed) and ``kept`` (the bytes left). Each row counts
     as a document of its own, with or without an id.
     """
-    # The id first, so that the numbers compress well; the hash tells apart texts with the same id.
-    doc_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(0))
-    own = F.shiftleft(doc_id, 16).bitwiseOR(F.xxhash64("doc_id", "text").bitwiseAND(F.lit((1 << 16) - 1)))
-    texts = docs.select(own.alias("doc"), F.col("doc_id").cast("long"), "text")
+    # Ids are unique as a rule, so half of the hash tells apart their texts, and compresses better.
+    digest = F.xxhash64("text")
+    half = digest.bitwiseAND(F.lit(0xFFFFFFFF))
+    texts = docs.select(
+        F.coalesce(F.col("doc_id").cast("long"), F.lit(0)).alias("doc"),
+        F.when(F.col("doc_id").isNull(), digest).otherwise(half).alias("digest"),
+        F.col("doc_id").cast("long"),
+        "text",
+    )
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for doc, text in zip(batch["doc"].to_pylist(), batch["text"]):
+            for doc, digest, text in zip(batch["doc"].to_pylist(), batch["digest"].to_pylist(), batch["text"]):
                 if (runs := runs_of(_bytes(text))) is not None:
                     n = len(runs.first)
                     ranks = [pa.array(x.view(np.int64)) for x in (runs.core, runs.whole)]
-                    columns = [pa.array(np.full(n, doc)), pa.array(np.arange(n, dtype=np.int32)), *ranks]
-                    yield pa.record_batch(columns, ["doc", "number", "core", "whole"])
+                    own = [pa.array(np.full(n, key)) for key in (doc, digest)]
+                    columns = [*own, pa.array(np.arange(n, dtype=np.int32)), *ranks]
+                    yield pa.record_batch(columns, [*DOCUMENT, "number", "core", "whole"])
 
-    schema = "doc long, number int, core long, whole long"
-    chosen = cut_lineage(_runs_to_look_at(texts.select("doc", "text").mapInArrow(find, schema)))
-    lists = chosen.groupBy("doc").agg(
+    schema = "doc long, digest long, number int, core long, whole long"
+    chosen = cut_lineage(_runs_to_look_at(texts.select(*DOCUMENT, "text").mapInArrow(find, schema)))
+    lists = chosen.groupBy(*DOCUMENT).agg(
         F.collect_list(F.when(F.col("whole"), F.col("number"))).alias("whole"),
         F.collect_list(F.when(~F.col("whole"), F.col("number"))).alias("look"),
     )
     # Both joins below read the same shuffled texts, as long as they take the same columns of them
-    # and ``doc`` can't be null, which would add a filter to one.
-    placed = texts.repartition("doc")
+    # and the keys can't be null, which would add a filter to one.
+    placed = texts.repartition(*DOCUMENT)
 
     def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for doc, text, look in zip(batch["doc"].to_pylist(), batch["text"], batch["look"].to_pylist()):
+            for doc, digest, text, look in zip(*(batch[c].to_pylist() for c in DOCUMENT), batch["text"], batch["look"].to_pylist()):
                 runs = runs_of(_bytes(text))
                 starts = np.concatenate([np.arange(runs.first[i], runs.last[i] + 1) for i in sorted(set(look))])
                 ranks = runs.hashes.of(starts, starts + LENGTH).view(np.int64)
-                columns = [np.full(len(starts), doc), starts.astype(np.int32), ranks]
-                yield pa.record_batch([pa.array(c) for c in columns], ["doc", "start", "rank"])
+                columns = [np.full(len(starts), doc), np.full(len(starts), digest), starts.astype(np.int32), ranks]
+                yield pa.record_batch([pa.array(c) for c in columns], [*DOCUMENT, "start", "rank"])
 
-    looked = placed.join(lists.where(F.size("look") > 0), "doc").select("doc", "doc_id", "text", "look")
-    last_round = repeated(looked.mapInArrow(strings, "doc long, start int, rank long"), "rank")
-    starts = last_round.groupBy("doc").agg(F.collect_list("start").alias("starts"))
-    found = placed.join(lists.select("doc", "whole"), "doc", "left").join(starts, "doc", "left")
+    looked = placed.join(lists.where(F.size("look") > 0), DOCUMENT).select(*DOCUMENT, "doc_id", "text", "look")
+    last_round = repeated(looked.mapInArrow(strings, "doc long, digest long, start int, rank long"), "rank")
+    starts = last_round.groupBy(*DOCUMENT).agg(F.collect_list("start").alias("starts"))
+    found = placed.join(lists.select(*DOCUMENT, "whole"), DOCUMENT, "left").join(starts, DOCUMENT, "left")
     return found.select("doc_id", "text", "whole", "starts").mapInArrow(
         _cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
     )

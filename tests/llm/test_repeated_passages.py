@@ -45,3 +45,13 @@ def test_odd_tables(spark):
     assert without_repeated_passages(spark.createDataFrame([], schema)).count() == 0
     one = spark.createDataFrame([(None, None, "x", 1), (1, "word " * 100_000, None, None)], schema)
     assert {r["n_removed"] for r in without_repeated_passages(one).collect()} == {0, 500_000}
+
+
+def test_ids_of_any_size_and_many_without_one(spark):
+    rng = random.Random(4)
+    passage = "".join(rng.choices("abcdefgh ", k=500))
+    texts = ["".join(rng.choices("abcdefgh ", k=rng.choice([10, 450, 900]))) + passage * (rng.random() < 0.1) for _ in range(2000)]
+    ids = [*(n << 48 for n in range(1, 999)), -(1 << 63), (1 << 63) - 1]
+    rows = list(zip(ids + [None] * 1000, texts))
+    got = without_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(((*r[:4], bytes(r[4])) for r in got.collect()), key=repr) == expected(rows)
