@@ -161,6 +161,11 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) ->
     return found.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
+def _short(band: str) -> Column:
+    """31 bits of a band's key, enough to tell apart the few bands of one document."""
+    return F.col(band).bitwiseAND(F.lit(0x7FFFFFFF)).cast("int")
+
+
 def _linked(docs: DataFrame, members: DataFrame, links: DataFrame, size: int, percent: int) -> DataFrame:
     """``node`` and ``component`` of all linked nodes; ``members`` has ``band``, ``node``, ``position``."""
     nodes = members.select(F.col("node").alias("doc_id")).distinct()
@@ -170,6 +175,7 @@ def _linked(docs: DataFrame, members: DataFrame, links: DataFrame, size: int, pe
     rest = members.where("position > 0").withColumnRenamed("node", "a").join(centre, "band")
     stars = cut_lineage(differences(compared(rest.select("a", "b").distinct(), sets, percent)))
     labels = link_components(links.unionByName(stars.where("linked").select("a", "b")))
+    bands = cut_lineage(members.groupBy(F.col("node").alias("a")).agg(F.collect_set(_short("band")).alias("bands")))
     rest, done, centres = rest.join(stars.drop("linked"), ["a", "b"]).drop("b"), 1, 8
     tested = stars.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     while True:
@@ -180,8 +186,11 @@ def _linked(docs: DataFrame, members: DataFrame, links: DataFrame, size: int, pe
         if rest.isEmpty():
             return labels
         is_centre = F.col("position") < done + centres
-        apart = (F.col("x.band") == F.col("y.band")) & (F.col("x.component") != F.col("y.component"))
-        met = rest.alias("x").join(rest.where(is_centre).alias("y"), apart & may_be_linked("x", "y", percent))
+        # Members with several bands in common meet in the least of them only.
+        once = _short("x.band") == F.array_min(F.array_intersect("x.bands", "y.bands"))
+        apart = (F.col("x.band") == F.col("y.band")) & (F.col("x.component") != F.col("y.component")) & once
+        with_bands = rest.join(bands, "a")
+        met = with_bands.alias("x").join(with_bands.where(is_centre).alias("y"), apart & may_be_linked("x", "y", percent))
         pairs = met.select(F.least("x.a", "y.a").alias("a"), F.greatest("x.a", "y.a").alias("b")).distinct()
         pairs = cut_lineage(pairs.join(tested, ["a", "b"], "left_anti"))
         tested = tested.unionByName(pairs)
