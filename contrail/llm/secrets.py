@@ -86,17 +86,18 @@ def _by_encoding(bare: Column, values: list[float]) -> Column:
     return chosen
 
 
-def letter_pairs(texts: DataFrame, opening: int = 1000, strange: float = 0.1) -> list[float]:
+def letter_pairs(texts: DataFrame, strange: float = 0.1) -> list[float]:
     """How much each pair of letters speaks for a random string, in decades; ``aa`` first, ``zz`` last.
 
     That is the chance of the second letter after the first in a random string against that in
-    the words of ``texts``. Their openings tell enough about these few chances, and strings with
-    digits or capitals inside are no words. ``strange`` is the share of letters in ordinary tokens
-    that follow no habit, as in names and abbreviations.
+    the words of all ``texts``; strings with digits or capitals inside are no words. Words are
+    counted first, so each is taken apart once. ``strange`` is the share of letters in ordinary
+    tokens that follow no habit, as in names and abbreviations.
     """
-    words = F.array_join(F.regexp_extract_all(F.substring("text", 1, opening), F.lit(WORD), F.lit(0)), " ")
-    pairs = F.regexp_extract_all(F.lower(words), F.lit("(?=([a-z][a-z]))"), F.lit(1))
-    counts = dict(texts.select(F.explode(pairs).alias("pair")).groupBy("pair").count().collect())
+    words = texts.select(F.explode(F.regexp_extract_all("text", F.lit(WORD), F.lit(0))).alias("word"))
+    pair = F.explode(F.regexp_extract_all(F.lower("word"), F.lit("(?=([a-z][a-z]))"), F.lit(1))).alias("pair")
+    pairs = words.groupBy("word").count().select(pair, "count").groupBy("pair").agg(F.sum("count"))
+    counts = dict(pairs.collect())
     scores = []
     for a in LETTERS:
         after = [counts.get(a + b, 0) + 0.5 for b in LETTERS]

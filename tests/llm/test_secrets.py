@@ -78,6 +78,18 @@ def test_keys_of_every_encoding_are_found_among_prose(spark):
     assert not any(got[i] for i in got if i >= 1000)
 
 
+def test_keys_are_found_whatever_stands_before_them(spark):
+    rng = random.Random(12)
+    keys = ["".join(rng.choices(string.ascii_lowercase, k=40)) for _ in range(40)]
+    prose = "the morning train was late again and nobody on the platform knew when another one would come "
+    rows = [(i, "12 34 " * 500 + f"{prose}{k} there") for i, k in enumerate(keys)]
+    rows += [(100 + i, "12 34 " * 500 + prose + "Donaudampfschifffahrtsgesellschaft") for i in range(500)]
+    got = {r["doc_id"]: r["spans"] for r in secrets_of_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    start = 3000 + len(prose)
+    assert sum(got[i] == f"random:{start}:{start + 40}" for i in range(40)) >= 36
+    assert not any(got[i] for i in got if i >= 100)
+
+
 def test_odd_rows(spark):
     schema = "doc_id long, text string, base string, random int, document int"
     got = with_secrets(spark.createDataFrame([(None, None, None, None, None), (1, "", "b", 1, 2), (1, "", "b", 1, 2)], schema))
