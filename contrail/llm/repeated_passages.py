@@ -195,5 +195,9 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def digest_of_kept(passages: DataFrame) -> DataFrame:
-    """The counts of ``without_repeated_passages`` with a SHA-256 of the bytes left."""
-    return passages.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    """The counts of ``without_repeated_passages``, a SHA-256 of the bytes left, and these as ``text``.
+
+    A cut can split a character beyond ASCII; its bytes show as replacement characters in ``text``.
+    """
+    digest, text = F.sha2("kept", 256), F.make_valid_utf8(F.col("kept").cast("string"))
+    return passages.select("doc_id", "n_bytes", "n_removed", "n_spans", digest.alias("kept_sha256"), text.alias("text"))

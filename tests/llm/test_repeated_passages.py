@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 from collections import Counter
 
-from contrail.llm.repeated_passages import LENGTH, without_repeated_passages
+from contrail.llm.repeated_passages import LENGTH, digest_of_kept, without_repeated_passages
 
 
 def expected(rows):
@@ -55,3 +55,12 @@ def test_ids_of_any_size_and_many_without_one(spark):
     rows = list(zip(ids + [None] * 1000, texts))
     got = without_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"))
     assert sorted(((*r[:4], bytes(r[4])) for r in got.collect()), key=repr) == expected(rows)
+
+
+def test_what_is_left_reads_as_text(spark):
+    texts = ["é" + "x" * 399 + "end", "é" + "x" * 399 + "other", "start" + "é" + "x" * 398]
+    got = digest_of_kept(without_repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    # The common 400 bytes end within the run of x, or begin with the second byte of a character.
+    assert [r["text"] for r in got.orderBy("doc_id").collect()] == [
+        bytes(kept).decode(errors="replace") for *_, kept in expected(list(enumerate(texts)))
+    ]
