@@ -7,7 +7,7 @@ of bins meet in a bucket. There they are compared with a centre, not with each o
 link is confirmed on the full sets.
 
 A star can miss a link between two documents that are both too far from the centre. So buckets
-whose members are not yet in one component get further centres, eight times as many each time,
+whose members are not yet in one component get further centres, many times as many each time,
 until every member has been one. How each member differs from the first centre is kept as a small
 bitmap. Two bitmaps bound what their sets can share, which rules out nearly all pairs that are not
 links before their full sets are read.
@@ -152,7 +152,9 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) ->
     placed = cut_lineage(placed.withColumn("bands", F.when(F.col("doc_id") == F.col("node"), F.col("bands"))))
     in_bands = placed.select("node", F.explode("bands").alias("band")).distinct()
     shared = in_bands.groupBy("band").count().where("count > 1").select("band")
-    members = cut_lineage(number_within(cut_lineage(in_bands.join(shared, "band")), "band"))
+    # In the same order everywhere, so that the bands of a family mostly have the same centre.
+    in_order = number_within(cut_lineage(in_bands.join(shared, "band").select("band", "node")), "band", item="node")
+    members = cut_lineage(in_order)
     versions = placed.groupBy("doc_id").agg(F.min("node").alias("a"), F.collect_set("node").alias("nodes"))
     same_id = versions.where(F.size("nodes") > 1).select("a", F.explode("nodes").alias("b"))
     labels = _linked(docs, members, same_id, size, percent)
@@ -161,11 +163,6 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) ->
     return found.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
-def _short(band: str) -> Column:
-    """31 bits of a band's key, enough to tell apart the few bands of one document."""
-    return F.col(band).bitwiseAND(F.lit(0x7FFFFFFF)).cast("int")
-
-
 def _linked(docs: DataFrame, members: DataFrame, links: DataFrame, size: int, percent: int) -> DataFrame:
     """``node`` and ``component`` of all linked nodes; ``members`` has ``band``, ``node``, ``position``."""
     nodes = members.select(F.col("node").alias("doc_id")).distinct()
@@ -173,31 +170,30 @@ def _linked(docs: DataFrame, members: DataFrame, links: DataFrame, size: int, pe
     sets = cut_lineage(shingles_of(texts, size).withColumnRenamed("doc_id", "node"))
     centre = members.where("position = 0").select("band", F.col("node").alias("b"))
     rest = members.where("position > 0").withColumnRenamed("node", "a").join(centre, "band")
-    stars = cut_lineage(differences(compared(rest.select("a", "b").distinct(), sets, percent)))
+    met = cut_lineage(rest.groupBy("a", "b").agg(F.min("position").alias("position")))
+    stars = cut_lineage(differences(compared(met.select("a", "b"), sets, percent)))
     labels = link_components(links.unionByName(stars.where("linked").select("a", "b")))
-    bands = cut_lineage(members.groupBy(F.col("node").alias("a")).agg(F.collect_set(_short("band")).alias("bands")))
-    rest, done, centres = rest.join(stars.drop("linked"), ["a", "b"]).drop("b"), 1, 8
+    # Whoever met the same centre, in whichever band, is one group from here on.
+    rest, done, centres = stars.drop("linked").join(met, ["a", "b"]).withColumnRenamed("b", "centre"), 1, 8
     tested = stars.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     while True:
         known = labels.select(F.col("node").alias("a"), "component")
         own = rest.join(known, "a", "left").withColumn("component", F.coalesce("component", "a"))
-        ends = own.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y"))
-        rest = cut_lineage(own.join(ends.where("x != y").select("band"), "band"))
+        ends = own.groupBy("centre").agg(F.min("component").alias("x"), F.max("component").alias("y"))
+        rest = cut_lineage(own.join(ends.where("x != y").select("centre"), "centre"))
         if rest.isEmpty():
             return labels
         is_centre = F.col("position") < done + centres
-        # Members with several bands in common meet in the least of them only.
-        once = _short("x.band") == F.array_min(F.array_intersect("x.bands", "y.bands"))
-        apart = (F.col("x.band") == F.col("y.band")) & (F.col("x.component") != F.col("y.component")) & once
-        with_bands = rest.join(bands, "a")
-        met = with_bands.alias("x").join(with_bands.where(is_centre).alias("y"), apart & may_be_linked("x", "y", percent))
+        once = (F.col("x.position") >= done + centres) | (F.col("x.a") < F.col("y.a"))  # of two centres, one looks
+        apart = (F.col("x.centre") == F.col("y.centre")) & (F.col("x.component") != F.col("y.component")) & once
+        met = rest.alias("x").join(rest.where(is_centre).alias("y"), apart & may_be_linked("x", "y", percent))
         pairs = met.select(F.least("x.a", "y.a").alias("a"), F.greatest("x.a", "y.a").alias("b")).distinct()
         pairs = cut_lineage(pairs.join(tested, ["a", "b"], "left_anti"))
         tested = tested.unionByName(pairs)
         found = compared(pairs, sets, percent).where("linked").select("a", "b")
         labels = link_components(known.withColumnRenamed("component", "b").unionByName(found))
         rest = rest.where(~is_centre).drop("component")
-        done, centres = done + centres, centres * 8
+        done, centres = done + centres, centres * 64
 
 
 def without_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
