@@ -110,7 +110,7 @@ def compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     first = sets.select(F.col("node").alias("a"), F.col("shingles").alias("of_a"))
     second = sets.select(F.col("node").alias("b"), F.col("shingles").alias("of_b"))
     met = pairs.join(first, "a").join(second, "b").select(
-        "a", "b", F.size("of_a").alias("size"), F.size("of_b").alias("size_b"),
+        *pairs.columns, F.size("of_a").alias("size"), F.size("of_b").alias("size_b"),
         F.array_except("of_a", "of_b").alias("extra"), F.array_except("of_b", "of_a").alias("lacks"),
     )
     common = F.col("size") - F.size("extra")
@@ -118,9 +118,9 @@ def compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def differences(stars: DataFrame) -> DataFrame:
-    """``compared`` stars with the hashes as bitmaps, and ``hidden``: how many share a bit in ``extra``."""
+    """``compared`` stars (with a ``position``) with the hashes as bitmaps, and ``hidden``: how many share a bit in ``extra``."""
     names = [(f"{kind}{word}", _bits(kind, word)) for kind in ("extra", "lacks") for word in range(WORDS)]
-    bits = stars.select("a", "b", "linked", "size", "size_b", F.size("extra").alias("hidden"), *(c.alias(n) for n, c in names))
+    bits = stars.select("a", "b", "position", "linked", "size", "size_b", F.size("extra").alias("hidden"), *(c.alias(n) for n, c in names))
     shown = sum((F.bit_count(f"extra{word}") for word in range(WORDS)), F.lit(0))
     return bits.withColumn("hidden", F.col("hidden") - shown)
 
@@ -170,11 +170,11 @@ def _linked(docs: DataFrame, members: DataFrame, links: DataFrame, size: int, pe
     sets = cut_lineage(shingles_of(texts, size).withColumnRenamed("doc_id", "node"))
     centre = members.where("position = 0").select("band", F.col("node").alias("b"))
     rest = members.where("position > 0").withColumnRenamed("node", "a").join(centre, "band")
-    met = cut_lineage(rest.groupBy("a", "b").agg(F.min("position").alias("position")))
-    stars = cut_lineage(differences(compared(met.select("a", "b"), sets, percent)))
+    pairs = rest.groupBy("a", "b").agg(F.min("position").alias("position"))
+    stars = cut_lineage(differences(compared(pairs, sets, percent)))
     labels = link_components(links.unionByName(stars.where("linked").select("a", "b")))
     # Whoever met the same centre, in whichever band, is one group from here on.
-    rest, done, centres = stars.drop("linked").join(met, ["a", "b"]).withColumnRenamed("b", "centre"), 1, 8
+    rest, done, centres = stars.drop("linked").withColumnRenamed("b", "centre"), 1, 8
     tested = stars.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     while True:
         known = labels.select(F.col("node").alias("a"), "component")
