@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from contrail.functions import iso_date_prefix, utc_date
+from contrail.functions import iso_date_prefix, utc_date, year_of
 from contrail.operators.merge import latest_wins
 from contrail.sources.feed import (
     MIN_FIELDS,
@@ -30,6 +30,19 @@ def quarantine_flight_lines(lines: DataFrame) -> DataFrame:
     return invalid_feed_lines(lines)
 
 
+def write_flight_lines(lines: DataFrame, root: str) -> tuple[DataFrame, DataFrame]:
+    """Write the parsed rows to ``<root>/rows`` and the rejected lines to ``<root>/quarantine``.
+
+    Both tables are replaced, so a rerun or a file delivered again changes nothing. Returns the
+    two tables as read back.
+    """
+    tables = []
+    for name, rows in (("rows", ingest_flight_lines(lines)), ("quarantine", quarantine_flight_lines(lines))):
+        rows.write.mode("overwrite").parquet(f"{root}/{name}")
+        tables.append(lines.sparkSession.read.schema(rows.schema).parquet(f"{root}/{name}"))
+    return tables[0], tables[1]
+
+
 def feed_corrections(lines: DataFrame) -> DataFrame:
     """Valid feed rows that can be applied to flights: a flight id of ASCII digits.
 
@@ -54,13 +67,18 @@ def upsert_flight_corrections(flights: DataFrame, lines: DataFrame) -> DataFrame
     )
 
 
-def write_flights_snapshot(flights: DataFrame, path: str) -> None:
-    """Write a merged flights table as a new Parquet snapshot at ``path`` (replacing it).
+def write_flights_snapshot(flights: DataFrame, path: str) -> DataFrame:
+    """Write a merged flights table as a new Parquet snapshot at ``path`` and read it back.
 
     Spark cannot overwrite a table it is reading, so the merged table goes to a new path;
-    readers switch to it once the write has succeeded.
+    readers switch to it once the write has succeeded. Folders are named by ``report_year``, the
+    year of the flight date, so that a yearly report reads its own year only. Rows are
+    brought together by year first, in files of even size, however unequal the years are.
     """
-    flights.write.mode("overwrite").parquet(path)
+    dated = flights.select(*FLIGHT_FIELDS, year_of("flight_date").alias("report_year"))
+    whole = dated.hint("rebalance", F.col("report_year"))
+    whole.write.mode("error").partitionBy("report_year").parquet(path)
+    return flights.sparkSession.read.schema(dated.schema).parquet(path)
 
 
 def redelivered_files(lines: DataFrame) -> DataFrame:

@@ -180,6 +180,7 @@ def current_aircraft_registry(aircrafts: DataFrame) -> DataFrame:
     )
 
 
-def write_registry(registry: DataFrame, path: str) -> None:
-    """Write the registry as a Parquet table at ``path``, replacing any previous run."""
+def write_registry(registry: DataFrame, path: str) -> DataFrame:
+    """Write the registry as a Parquet table at ``path``, replacing any previous run, and read it back."""
     registry.write.mode("overwrite").parquet(path)
+    return registry.sparkSession.read.schema(registry.schema).parquet(path)

@@ -21,6 +21,7 @@ from contrail.plans import (
     models,
     network,
     quality,
+    refresh,
     reports,
     traffic,
     wide,
@@ -125,7 +126,9 @@ def duplicate_tail_registrations(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def current_aircraft_registry(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return fleet.current_aircraft_registry(airline_tables(spark, tables_dir).aircrafts)
+    """The registry as written to a new folder on the cluster's shared storage."""
+    registry = fleet.current_aircraft_registry(airline_tables(spark, tables_dir).aircrafts)
+    return fleet.write_registry(registry, scratch_path(spark, "registry"))
 
 
 def busiest_routes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -267,11 +270,13 @@ def typed_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingest_flight_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return feed.ingest_flight_lines(airline_tables(spark, tables_dir).flight_lines)
+    """The parsed rows as written to a new folder on the cluster's shared storage."""
+    return feed.write_flight_lines(airline_tables(spark, tables_dir).flight_lines, scratch_path(spark, "feed"))[0]
 
 
 def quarantine_flight_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return feed.quarantine_flight_lines(airline_tables(spark, tables_dir).flight_lines)
+    """The rejected lines as written to a new folder on the cluster's shared storage."""
+    return feed.write_flight_lines(airline_tables(spark, tables_dir).flight_lines, scratch_path(spark, "feed"))[1]
 
 
 def upsert_flight_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -279,6 +284,14 @@ def upsert_flight_corrections(spark: SparkSession, tables_dir: str) -> DataFrame
     return feed.upsert_flight_corrections(t.flights, t.flight_lines)
 
 
+def refresh_report_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The report files after all deliveries, in a new folder on the cluster's shared storage."""
+    t, root = airline_tables(spark, tables_dir), scratch_path(spark, "refresh")
+    return refresh.refresh_report_files(
+        t.flights, t.airlines, t.aircrafts, t.flight_lines, f"{root}/flights", f"{root}/reports"
+    )
+
+
 def redelivered_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed.redelivered_files(airline_tables(spark, tables_dir).flight_lines)
 

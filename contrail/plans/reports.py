@@ -18,8 +18,6 @@ with earlier runs:
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,7 +25,7 @@ from contrail.functions import blank, is_present, two_digit_year, year_is, year_
 from contrail.operators.delays import scheduled_flights, truncated_mean_delay
 from contrail.operators.tails import credited_tails, type_counts
 from contrail.operators.topk import top_aircraft_lists
-from contrail.sinks import tsv_line, write_tsv, written_file
+from contrail.sinks import tsv_line, write_tsv, written_files
 
 
 def departed_in_year(flights: DataFrame, year: int) -> DataFrame:
@@ -178,8 +176,7 @@ def write_reports(flights: DataFrame, airlines: DataFrame, aircrafts: DataFrame,
         write_average_delay(flights, airlines, year, out_dir),
         *write_popular_aircraft(flights, aircrafts, airlines, out_dir),
     ]
-    dates = written_file(flights.sparkSession, write_flight_dates(flights, year, out_dir), with_content=False)
-    return reduce(DataFrame.unionByName, [written_file(flights.sparkSession, path) for path in bounded], dates)
+    return written_files(flights.sparkSession, bounded, growing=[write_flight_dates(flights, year, out_dir)])
 
 
 def report_lines(flights: DataFrame, airlines: DataFrame, aircrafts: DataFrame, year: int) -> DataFrame:

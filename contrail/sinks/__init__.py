@@ -1,5 +1,5 @@
 """Report and table writers."""
 
-from contrail.sinks.text import tsv_line, write_tsv, written_file
+from contrail.sinks.text import tsv_line, write_tsv, written_files
 
-__all__ = ["tsv_line", "write_tsv", "written_file"]
+__all__ = ["tsv_line", "write_tsv", "written_files"]

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -40,16 +40,26 @@ def write_tsv(
     lines.write.mode("overwrite").option("lineSep", "\n").text(path)
 
 
-def written_file(spark: SparkSession, path: str, with_content: bool = True) -> DataFrame:
-    """One row on the text written at ``path``: ``file_name``, ``bytes``, ``lines`` and ``content``.
+def written_files(spark: SparkSession, paths: Sequence[str], growing: Sequence[str] = ()) -> DataFrame:
+    """One row per text written: ``file_name``, ``bytes``, ``lines`` and ``content``.
 
-    ``content`` is the whole text, for bounded single files only; null without ``with_content``.
+    ``content`` is the whole text of the bounded single files at ``paths``, and null for those at
+    ``growing``, which may have many parts. All files are read together, however many there are.
     """
-    parts = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path)
-    lines = spark.read.text(path, lineSep="\n").agg(F.count(F.lit(1)))
-    content = F.lit(None).cast("string")
-    if with_content:
-        content = spark.read.text(path, wholetext=True).agg(F.coalesce(F.max("value"), F.lit(""))).scalar()
-    return parts.agg(F.coalesce(F.sum("length"), F.lit(0)).alias("bytes")).select(
-        F.lit(path.rstrip("/").rsplit("/", 1)[-1]).alias("file_name"), "bytes", lines.scalar().alias("lines"), content.alias("content")
+
+    def by_name(parts: DataFrame) -> GroupedData:
+        return parts.groupBy(F.element_at(F.split("_metadata.file_path", "/"), -2).alias("file_name"))
+
+    names = [(path.rstrip("/").rsplit("/", 1)[-1], path in paths) for path in (*paths, *growing)]
+    parts = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load([*paths, *growing])
+    sizes = by_name(parts).agg(F.sum("length").alias("bytes"))
+    lines = by_name(spark.read.text([*paths, *growing], lineSep="\n")).agg(F.count(F.lit(1)).alias("lines"))
+    texts = by_name(spark.read.text([*paths], wholetext=True)).agg(F.max("value").alias("content"))
+    files = spark.createDataFrame(names, "file_name string, bounded boolean")
+    for read in (sizes, lines, texts):
+        files = files.join(F.broadcast(read), "file_name", "left")
+    return files.select(
+        "file_name",
+        *[F.coalesce(F.col(count), F.lit(0)).cast("bigint").alias(count) for count in ("bytes", "lines")],
+        F.when(F.col("bounded"), F.coalesce(F.col("content"), F.lit(""))).alias("content"),
     )
