@@ -97,31 +97,40 @@ class LineIndex:
         filters = changes.groupBy("shard").cogroup(self.filters.groupBy("shard"))
         return replace(index, filters=cut_lineage(filters.applyInPandas(_update, "shard int, tables array<binary>")))
 
-    def repeats(self) -> DataFrame:
-        """``doc_id`` and ``keys``: the lines that each document loses to one with a larger id."""
-        passed = self._ask_filters()
-        lost = passed.join(self.repeated(), KEY).where("doc_id != last_doc")
-        return lost.groupBy("doc_id").agg(F.collect_list(F.struct(*KEY)).alias("keys"))
-
-    def _ask_filters(self, copies: int = 8) -> DataFrame:
-        """The references whose lines the filters may hold.
+    def repeats(self, copies: int = 8) -> DataFrame:
+        """``doc_id`` and ``keys``: the lines that each document loses to one with a larger id.
 
-        References go to their shard's filter. Each filter is sent ``copies`` times, so that the
-        references of a very common line spread over as many tasks.
+        Filters and repeated lines are sent ``copies`` times, each to a part of the documents, so that
+        the references of a very common line spread over as many tasks.
         """
+        passed = self._ask_filters(copies).withColumn("copy", _copy(copies))
+        lost = passed.join(self.repeated().withColumn("copy", _every_copy(copies)), [*KEY, "copy"]).where("doc_id != last_doc")
+        return lost.groupBy("doc_id").agg(F.collect_list(F.struct(*KEY)).alias("keys"))
+
+    def _ask_filters(self, copies: int) -> DataFrame:
+        """The references whose lines the filters may hold; they go to a copy of their shard's filter."""
         lines = self.references.select(
             self._shard().alias("shard"),
-            F.pmod(F.xxhash64("doc_id"), F.lit(copies)).cast("int").alias("copy"),
+            _copy(copies).alias("copy"),
             "doc_id", *KEY, F.lit(None).cast("array<binary>").alias("tables"),
         )
         filters = self.filters.select(
-            "shard", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))).alias("copy"),
+            "shard", _every_copy(copies).alias("copy"),
             *(F.lit(None).cast("long").alias(c) for c in ("doc_id", *KEY)), "tables",
         )
         met = lines.unionByName(filters).repartition("shard", "copy")
         return met.sortWithinPartitions(F.col("tables").isNull()).mapInArrow(_ask, "doc_id long, high long, low long")
 
 
+def _copy(copies: int) -> Column:
+    """Which of the copies a document's references meet."""
+    return F.pmod(F.xxhash64("doc_id"), F.lit(copies)).cast("int")
+
+
+def _every_copy(copies: int) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.lit(copies - 1)))
+
+
 def _unpack(tables) -> list[np.ndarray]:
     return [np.frombuffer(t, np.uint16).reshape(-1, cuckoo.SLOTS) for t in tables]
 
