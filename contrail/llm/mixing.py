@@ -3,6 +3,8 @@
 Each source gets a share of all words by its weight. Every document of a source is then expected
 ``target / source size`` times; the expected copies are summed up along the source, a random
 offset is added, and a document is emitted once for each whole number that its stretch crosses.
+Of several offsets the one whose documents come nearest to the target is used, which matters for
+small sources with some long documents.
 """
 
 from __future__ import annotations
@@ -13,11 +15,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from contrail.llm.ranking import number_within
-from contrail.operators.lineage import cut_lineage
+from contrail.operators.lineage import cut_lineage, scratch_path
 
 WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (5.0, 2.0, 1.0)
 MOST_COPIES = 3
+OFFSETS = 16
 
 
 def word_count(text: str) -> Column:
@@ -68,26 +71,44 @@ def mix(
     ``items`` has ``source`` and ``size`` (a count of words, not null) besides any other columns.
     Returns one row per item: ``item`` (the whole input row), ``source_size``, ``target`` and
     ``copies`` (0 to ``most_copies``). Along a source, items go by size class, so the words taken
-    stay near the target. The offsets depend on ``seed`` and the source only, so reruns agree.
+    stay near the target. ``OFFSETS`` offsets, evenly spaced from a random one, are compared by the
+    words they take. They depend on ``seed`` and the source only, so reruns agree.
     Items of size 0 count as expected like the others of their source; a source without any words
     has target 0 and no copies. An empty table gives an empty result. Memory: a task holds one
-    slice of one size class of a source. ``items`` is read twice, so pass a stored frame.
+    slice of one size class of a source. ``items`` is read several times, so pass a stored frame.
     """
     keyed = items.select(
-        F.struct("*").alias("item"),
         F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("source_key"),
-        F.col("source").alias("source"),
-        F.col("size").alias("size"),
         (F.log2(F.col("size") + 1.0) * 8).cast("int").alias("size_class"),
+        F.col("size").alias("size"),
+        F.xxhash64(F.struct("*")).alias("digest"),
+        F.col("source").alias("source"),
+        F.struct("*").alias("item"),
     )
     targets = source_targets(keyed, weights, most_copies)
-    offset = F.pmod(F.xxhash64("source_key", F.lit(seed)), F.lit(1 << 40)) / float(1 << 40)
     each = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    numbered = number_within(keyed.drop("source", "size"), "source_key", "size_class")
-    copies = F.floor((F.col("position") + 1) * each + offset) - F.floor(F.col("position") * each + offset)
-    return numbered.join(targets, "source_key").select(
-        "item", "source_size", "target", F.least(copies, F.lit(most_copies)).cast("int").alias("copies")
-    )
+    first = F.pmod(F.xxhash64("source_key", F.lit(seed)), F.lit(1 << 40)) / float(1 << 40)
+
+    def placed(rows: DataFrame, sources: DataFrame) -> DataFrame:
+        return number_within(rows.drop("source"), "source_key", "size_class", item="digest").join(sources, "source_key")
+
+    def copies(offset: Column) -> Column:
+        crossed = F.floor((F.col("position") + 1) * F.col("each") + offset) - F.floor(F.col("position") * F.col("each") + offset)
+        return F.least(crossed, F.lit(most_copies)).cast("int")
+
+    def tried(offset: Column) -> Column:
+        missed = F.abs(F.sum(F.col("size") * copies(offset)) - F.col("target"))
+        return F.struct(missed.alias("missed"), offset.alias("offset"))
+
+    # Items get the same positions without their contents, so finding the offsets moves numbers only.
+    sources = placed(keyed.drop("item"), targets.withColumn("each", each)).groupBy("source_key", "source_size", "target", "each")
+    offsets = [tried(F.pmod(first + i / OFFSETS, F.lit(1.0))) for i in range(OFFSETS)]
+    chosen = sources.agg(F.array_min(F.array(*offsets))["offset"].alias("offset"))
+    # Read from files, the table has a known size, by which Spark decides whether to broadcast it.
+    path = scratch_path(items.sparkSession, "mix-offsets")
+    chosen.write.parquet(path)
+    chosen = items.sparkSession.read.schema(chosen.schema).parquet(path)
+    return placed(keyed, chosen).select("item", "source_size", "target", copies(F.col("offset")).alias("copies"))
 
 
 def mixed_documents(docs: DataFrame, weights: Sequence[float] = WEIGHTS, seed: int = 0) -> DataFrame:
