@@ -8,6 +8,7 @@ import re
 import pytest
 
 from contrail.plans.feed import upsert_flight_corrections
+from contrail.plans.quality import typed_flights
 from contrail.sources.tables import FLIGHT_LINES_SCHEMA, FLIGHTS_SCHEMA
 from tests.test_feed import HEADER, line
 
@@ -28,6 +29,7 @@ def merged(flights, tmp_path):
 
 JOBS = {
     "merged": merged,
+    "typed": lambda flights, _: typed_flights(flights),
 }
 
 
