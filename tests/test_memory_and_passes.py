@@ -8,7 +8,7 @@ import re
 import pytest
 
 from contrail.plans.feed import upsert_flight_corrections
-from contrail.plans.quality import typed_flights
+from contrail.plans.quality import duplicate_flight_rows, typed_flights
 from contrail.sources.tables import FLIGHT_LINES_SCHEMA, FLIGHTS_SCHEMA
 from tests.test_feed import HEADER, line
 
@@ -30,6 +30,7 @@ def merged(flights, tmp_path):
 JOBS = {
     "merged": merged,
     "typed": lambda flights, _: typed_flights(flights),
+    "duplicates": lambda flights, _: duplicate_flight_rows(flights),
 }
 
 
@@ -38,3 +39,10 @@ def test_no_task_keeps_a_table_of_whole_rows(spark, tmp_path, name):
     plan = plan_of(JOBS[name](made_up_flights(spark), tmp_path))
     keys = re.findall(r"keys?=\[([^\]]*flight_id#[^\]]*)\]", plan)
     assert keys and not any("," in key for key in keys)
+
+
+def test_copies_with_nulls_are_identical_and_others_are_not(spark):
+    one = (1, "XX", None, "2019-10-30", "AAA", "BBB", "N1", None, "", None, None, "9")
+    rows = [one, one, (2, *one[1:]), (2, *one[1:-1], None), (3, *one[1:])]
+    got = duplicate_flight_rows(spark.createDataFrame(rows, FLIGHTS_SCHEMA))
+    assert sorted(map(tuple, got.collect())) == [(1, 2, True), (2, 2, False)]
