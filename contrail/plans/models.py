@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from contrail.functions import blank, is_present, parse_flight_date, strict_clock_minutes
 from contrail.operators.delays import scheduled_flights
+from contrail.operators.merge import one_per_key
 
 SCHEDULE = ["carrier", "origin", "month", "weekday", "hour"]
 HOLD_OUT = 5
@@ -35,12 +36,13 @@ def schedule_features(flights: DataFrame) -> DataFrame:
         "weekday": F.weekday(date).cast("string"),
         "hour": F.floor(strict_clock_minutes("sched_dep") / 60).cast("string"),
     }
-    return flights.select(
+    rows = flights.select(
         "flight_id",
         (F.pmod(F.xxhash64("flight_id"), F.lit(HOLD_OUT)) == 0).alias("held_out"),
         (blank("actual_dep") == "").alias("cancelled"),
         *[blank(value).alias(name) for name, value in known.items()],
-    ).distinct()
+    )
+    return one_per_key(rows, "flight_id")
 
 
 def cancellation_classifier(flights: DataFrame, penalty: float = 1e-3) -> DataFrame:
@@ -48,14 +50,19 @@ def cancellation_classifier(flights: DataFrame, penalty: float = 1e-3) -> DataFr
 
     A logistic regression on carrier, origin, month, weekday and hour of departure, fitted to the
     flights that are not ``held_out``. Flights alike in all five are fitted as one weighted row, so
-    the fit costs the same however many there are. Missing values are a category of their own.
+    the fit costs the same however many there are; these rows are kept while it goes over them
+    again and again. Missing values are a category of their own.
     Flights must include some that were cancelled and some that were not.
     """
     rows = schedule_features(flights)
     fitted = rows.where("not held_out").groupBy(*SCHEDULE, F.col("cancelled").cast("double").alias("label"))
     hasher = FeatureHasher(inputCols=SCHEDULE, outputCol="features", numFeatures=1 << 14)
     regression = LogisticRegression(weightCol="weight", regParam=penalty, standardization=False)
-    model = Pipeline(stages=[hasher, regression]).fit(fitted.agg(F.count("*").cast("double").alias("weight")))
+    weighted = fitted.agg(F.count("*").cast("double").alias("weight")).persist()
+    try:
+        model = Pipeline(stages=[hasher, regression]).fit(weighted)
+    finally:
+        weighted.unpersist()
     probability = vector_to_array("probability")[1].alias("probability")
     return model.transform(rows).select("flight_id", "held_out", "cancelled", probability)
 

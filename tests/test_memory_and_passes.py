@@ -6,8 +6,10 @@ import datetime
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from contrail.plans.feed import upsert_flight_corrections
+from contrail.plans.models import cancellation_classifier
 from contrail.plans.quality import duplicate_flight_rows, typed_flights
 from contrail.sources.tables import FLIGHT_LINES_SCHEMA, FLIGHTS_SCHEMA
 from tests.test_feed import HEADER, line
@@ -46,3 +48,16 @@ def test_copies_with_nulls_are_identical_and_others_are_not(spark):
     rows = [one, one, (2, *one[1:]), (2, *one[1:-1], None), (3, *one[1:])]
     got = duplicate_flight_rows(spark.createDataFrame(rows, FLIGHTS_SCHEMA))
     assert sorted(map(tuple, got.collect())) == [(1, 2, True), (2, 2, False)]
+
+
+def test_the_cancellation_model_is_fitted_in_one_pass_over_the_flights(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(code):
+        read.add(1)
+        return code
+
+    flights = made_up_flights(spark)
+    cancellation_classifier(flights.withColumn("carrier_code", counted("carrier_code")))
+    assert read.value == flights.count()
