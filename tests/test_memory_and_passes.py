@@ -8,6 +8,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from contrail.plans.connections import rebooking_after_cancellation
 from contrail.plans.feed import upsert_flight_corrections
 from contrail.plans.models import cancellation_classifier
 from contrail.plans.quality import duplicate_flight_rows, typed_flights
@@ -50,6 +51,12 @@ def test_copies_with_nulls_are_identical_and_others_are_not(spark):
     assert sorted(map(tuple, got.collect())) == [(1, 2, True), (2, 2, False)]
 
 
+def test_rebooking_moves_only_what_it_needs(spark):
+    plan = plan_of(rebooking_after_cancellation(made_up_flights(spark)))
+    steps = [step for step in plan.splitlines() if "Scan" not in step]
+    assert not any(re.search("tail_number|distance|sched_arr", step) for step in steps)
+
+
 def test_the_cancellation_model_is_fitted_in_one_pass_over_the_flights(spark):
     read = spark.sparkContext.accumulator(0)
 
