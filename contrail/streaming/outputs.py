@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from contrail.functions import blank, digits_value, flight_delay, is_present, year_of
 from contrail.operators.delays import scheduled_flights
-from contrail.operators.merge import latest_wins
+from contrail.operators.merge import latest_wins, one_per_key
 from contrail.sources.feed import invalid_lines_of, valid_rows_of
 from contrail.sources.tables import FLIGHT_FIELDS, FLIGHTS_SCHEMA
 from contrail.streaming.store import BatchStore, VersionStore
@@ -248,12 +248,12 @@ class CorrectedTotals:
             return flight_totals(latest_wins(stored, delivered, "flight_id", CHANGE_ORDER, FLIGHT_FIELDS[1:]))
 
         gone = merged(earlier).withColumns({name: -F.col(name) for name in TOTAL_SUMS})
-        known = self.totals.read_version(spark, batch_id - 1) if batch_id else flight_totals(self.flights.distinct())
+        known = self.totals.read_version(spark, batch_id - 1) if batch_id else flight_totals(one_per_key(self.flights, "flight_id"))
         totals = summed_totals(known.unionByName(gone).unionByName(merged(earlier.unionByName(changes))))
         self.totals.write(totals, batch_id)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The totals after the last completed batch, or those of ``flights`` before the first."""
         version = self.totals.newest(spark)
-        totals = flight_totals(self.flights.distinct()) if version < 0 else self.totals.read_version(spark, version)
+        totals = flight_totals(one_per_key(self.flights, "flight_id")) if version < 0 else self.totals.read_version(spark, version)
         return totals.where("flights > 0")

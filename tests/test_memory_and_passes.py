@@ -13,6 +13,7 @@ from contrail.plans.feed import upsert_flight_corrections
 from contrail.plans.models import cancellation_classifier
 from contrail.plans.quality import duplicate_flight_rows, typed_flights
 from contrail.sources.tables import FLIGHT_LINES_SCHEMA, FLIGHTS_SCHEMA
+from contrail.streaming.jobs import read_corrected_totals
 from tests.test_feed import HEADER, line
 
 
@@ -34,6 +35,7 @@ JOBS = {
     "merged": merged,
     "typed": lambda flights, _: typed_flights(flights),
     "duplicates": lambda flights, _: duplicate_flight_rows(flights),
+    "totals": lambda flights, tmp_path: read_corrected_totals(flights, str(tmp_path)),
 }
 
 
