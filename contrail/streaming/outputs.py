@@ -14,10 +14,10 @@ from pyspark.sql import types as T
 
 from contrail.functions import blank, digits_value, flight_delay, is_present, year_of
 from contrail.operators.delays import scheduled_flights
-from contrail.operators.merge import latest_wins, one_per_key
+from contrail.operators.merge import latest_changes, latest_wins, one_per_key, parts_by_size
 from contrail.sources.feed import invalid_lines_of, valid_rows_of
 from contrail.sources.tables import FLIGHT_FIELDS, FLIGHTS_SCHEMA
-from contrail.streaming.store import BatchStore, VersionStore
+from contrail.streaming.store import BatchStore, BucketStore, VersionStore
 
 PARSED_SCHEMA = T.StructType(
     [T.StructField("file_name", T.StringType()), T.StructField("line_no", T.LongType())]
@@ -162,11 +162,12 @@ class FlightChanges:
     when asked: it writes the merged table as a new snapshot, which is the base from then on. A
     snapshot remembers the last batch in it, so the log before it is never read again, and
     which delivery set each row, so a change that arrives after a newer one was folded still loses.
+    Snapshots are bucketed by flight id: the first fold shuffles the flights, later ones only the changes.
     """
 
     def __init__(self, root: str):
         self.log = BatchStore(f"{root}/log", CHANGES_SCHEMA)
-        self.snapshots = VersionStore(f"{root}/snapshots", SNAPSHOT_SCHEMA)
+        self.snapshots = BucketStore(f"{root}/snapshots", SNAPSHOT_SCHEMA, "flight_id")
 
     def write_batch(self, split: DataFrame, batch_id: int) -> None:
         self.log.write(applying_rows(split), batch_id)
@@ -177,27 +178,32 @@ class FlightChanges:
         One row per flight id.
         """
         spark = flights.sparkSession
-        return self._merged(flights, self.snapshots.newest(spark), self.log.last_batch(spark)).select(*FLIGHT_FIELDS)
+        merged, _ = self._merged(flights, self.snapshots.newest(spark), self.log.last_batch(spark))
+        return merged.select(*FLIGHT_FIELDS)
 
-    def _merged(self, flights: DataFrame, version: int, last_batch: int) -> DataFrame:
+    def _merged(self, flights: DataFrame, version: int, last_batch: int) -> tuple[DataFrame, int]:
+        """The merged flights with the delivery that set them, and the number of their partitions by id."""
         spark, folded = flights.sparkSession, -1
         if version < 0:
+            buckets = parts_by_size(flights)
             unset = {name: F.lit(None).cast(CHANGES_SCHEMA[name].dataType) for name in CHANGE_ORDER}
-            base = flights.select(*FLIGHT_FIELDS).withColumns(unset)
+            base = one_per_key(flights.select(*FLIGHT_FIELDS), "flight_id", buckets).withColumns(unset)
         else:
-            base = self.snapshots.read_version(spark, version)
-            folded = base.select("last_batch").first()[0]
-        delivered = F.col("ingest_ts").isNotNull()
+            folded, buckets = self.snapshots.read_version(spark, version).select("last_batch", "buckets").first()
+            base = self.snapshots.read_buckets(spark, version, buckets)
         changes = self.log.read_between(spark, folded, last_batch + 1)
-        changes = changes.unionByName(base.where(delivered).select(*changes.columns))
-        return latest_wins(base.where(~delivered), changes, "flight_id", CHANGE_ORDER, [*FLIGHT_FIELDS[1:], *CHANGE_ORDER])
+        latest = latest_changes(changes, "flight_id", CHANGE_ORDER, FLIGHT_FIELDS[1:]).repartition(buckets, "flight_id")
+        # Without a delivery the order is null, which is less than any other.
+        stored = F.struct(*CHANGE_ORDER, *FLIGHT_FIELDS[1:])
+        merged = base.join(latest, "flight_id", "full_outer").select("flight_id", F.greatest("latest", stored).alias("row"))
+        return merged.select("flight_id", "row.*"), buckets
 
     def fold(self, flights: DataFrame) -> None:
         """Write a new snapshot; call it between runs of the stream."""
         spark = flights.sparkSession
         version, last_batch = self.snapshots.newest(spark), self.log.last_batch(spark)
-        merged = self._merged(flights, version, last_batch)
-        self.snapshots.write(merged.withColumn("last_batch", F.lit(last_batch).cast("long")), version + 1)
+        merged, buckets = self._merged(flights, version, last_batch)
+        self.snapshots.write(merged.withColumn("last_batch", F.lit(last_batch).cast("long")), version + 1, buckets)
 
     def snapshot(self, spark: SparkSession) -> DataFrame:
         """The flights table as last folded."""

@@ -6,11 +6,13 @@ overwrite, and never reads that folder while doing so. A replay therefore puts t
 the same place. Batch ids count up from 0 without gaps.
 
 ``BatchStore`` keeps a folder per batch, for rows that are only added to. ``VersionStore`` rewrites a small
-table in every batch, so it stays in two folders however long the job runs.
+table in every batch, so it stays in two folders however long the job runs. ``BucketStore`` does so
+for a large table, which it keeps in Spark's buckets.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -92,3 +94,34 @@ class VersionStore(Store):
         """The last version with rows, -1 when there is none."""
         found = self.read(spark).agg(F.max("version")).first()[0]
         return -1 if found is None else found
+
+
+class BucketStore(VersionStore):
+    """A large table rewritten whole each time, in buckets by ``key``.
+
+    Joined by key with as many partitions of other rows, a version is read bucket by bucket and not
+    shuffled. Spark knows the buckets of catalog tables only, so a folder is one while it is written
+    or looked up; dropping such a table leaves its files.
+    """
+
+    def __init__(self, root: str, schema: T.StructType, key: str):
+        super().__init__(root, T.StructType([*schema.fields, T.StructField("buckets", T.IntegerType())]))
+        self.key = key
+
+    def write(self, df: DataFrame, version: int, buckets: int) -> None:
+        numbers = {"version": F.lit(int(version)).cast("long"), "buckets": F.lit(int(buckets))}
+        rows = df.withColumns(numbers).select(*self.schema.fieldNames())
+        writer = rows.write.mode("overwrite").format("parquet").bucketBy(buckets, self.key).sortBy(self.key)
+        table = f"version_{uuid.uuid4().hex}"
+        writer.options(path=self.path(version % 2), compression="zstd").saveAsTable(table)
+        df.sparkSession.sql(f"DROP TABLE {table}")
+
+    def read_buckets(self, spark: SparkSession, version: int, buckets: int) -> DataFrame:
+        """The rows of ``version``, the newest, as partitioned by the ``buckets`` it was written in."""
+        table = f"version_{uuid.uuid4().hex}"
+        columns = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in self.schema)
+        layout = f"CLUSTERED BY ({self.key}) INTO {int(buckets)} BUCKETS"
+        spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet {layout} LOCATION :path", {"path": self.path(version % 2)})
+        rows = spark.table(table)
+        spark.sql(f"DROP TABLE {table}")
+        return rows

@@ -179,6 +179,26 @@ def test_folding_changes_no_row_and_later_changes_apply(spark, tmp_path):
     assert sorted(map(tuple, jobs.read_upserted(flights, root).collect()), key=repr) == sorted(map(tuple, expected.collect()), key=repr)
 
 
+def test_later_folds_read_the_snapshot_in_its_buckets(spark, tmp_path, monkeypatch):
+    """Made-up flights in five buckets; only the changes are dealt again to meet them."""
+    monkeypatch.setattr("contrail.operators.merge.PART_ROWS", 10)
+    flights = spark.createDataFrame([(i, *line(i, origin="AAA").split(",")[1:]) for i in range(40)], FLIGHTS_SCHEMA)
+    landing, root = str(tmp_path / "landing"), str(tmp_path / "upsert")
+    sent = []
+    for day in range(3):
+        texts = [HEADER, *[line(i, origin=f"B{day}") for i in range(day, 50, 7)]]
+        rows = [(100 * day + n, f"{day}.csv", n, text, T0 + datetime.timedelta(days=day)) for n, text in enumerate(texts, 1)]
+        land_each(spark, rows, landing)
+        sent += rows
+        jobs.run_upsert(spark, landing, root)
+        if day:
+            plan = jobs.read_upserted(flights, root)._jdf.queryExecution().executedPlan().toString()
+            assert "Bucketed: true" in plan
+        jobs.fold_changes(flights, root)
+        expected = upsert_flight_corrections(flights, lines_frame(spark, sent))
+        assert sorted(map(tuple, jobs.read_snapshot(spark, root).collect())) == sorted(map(tuple, expected.collect()))
+
+
 def test_state_stays_in_few_folders_and_replay_changes_nothing(spark, tmp_path):
     names = [f"ontime_{i}.csv" for i in range(9)]
     batches = [[(i, name, 1, HEADER, T0), (i, name, 2, line(i), T0)] for i, name in enumerate(names)]
