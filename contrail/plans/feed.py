@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from contrail.functions import iso_date_prefix, utc_date, year_of
-from contrail.operators.merge import latest_wins
+from contrail.operators.merge import latest_changes, latest_wins, one_per_key, parts_by_size
 from contrail.sources.feed import (
     MIN_FIELDS,
     earliest_delivery,
@@ -16,6 +16,8 @@ from contrail.sources.feed import (
 )
 from contrail.sources.tables import FLIGHT_FIELDS
 
+DELIVERY_ORDER = ("ingest_ts", "file_name", "line_no")
+
 
 def ingest_flight_lines(lines: DataFrame) -> DataFrame:
     """Parsed rows of the valid data lines of each file's earliest delivery.
@@ -62,22 +64,30 @@ def upsert_flight_corrections(flights: DataFrame, lines: DataFrame) -> DataFrame
     deliveries gives the same table.
     """
     base = flights.select(*FLIGHT_FIELDS)
-    return latest_wins(
-        base, feed_corrections(lines), "flight_id", ("ingest_ts", "file_name", "line_no"), FLIGHT_FIELDS[1:]
-    )
+    return latest_wins(base, feed_corrections(lines), "flight_id", DELIVERY_ORDER, FLIGHT_FIELDS[1:])
 
 
-def write_flights_snapshot(flights: DataFrame, path: str) -> DataFrame:
-    """Write a merged flights table as a new Parquet snapshot at ``path`` and read it back.
+def write_flights_snapshot(flights: DataFrame, lines: DataFrame, path: str) -> DataFrame:
+    """Write the rows of ``upsert_flight_corrections`` as a new Parquet snapshot at ``path`` and read it back.
 
     Spark cannot overwrite a table it is reading, so the merged table goes to a new path;
     readers switch to it once the write has succeeded. Folders are named by ``report_year``, the
-    year of the flight date, so that a yearly report reads its own year only. Rows are
-    brought together by year first, in files of even size, however unequal the years are.
+    year of the flight date, so that a yearly report reads its own year only. Rows are written
+    where they were merged, so the flights are shuffled once, by id. ``delivered`` marks the rows that
+    a delivery set, and ``replaced_year`` is the year of the row it replaced.
     """
-    dated = flights.select(*FLIGHT_FIELDS, year_of("flight_date").alias("report_year"))
-    whole = dated.hint("rebalance", F.col("report_year"))
-    whole.write.mode("error").partitionBy("report_year").parquet(path)
+    parts, fields = parts_by_size(flights), FLIGHT_FIELDS[1:]
+    stored = one_per_key(flights.select(*FLIGHT_FIELDS), "flight_id", parts)
+    latest = latest_changes(feed_corrections(lines), "flight_id", DELIVERY_ORDER, fields).repartition(parts, "flight_id")
+    delivered = F.col("latest").isNotNull()
+    merged = stored.join(latest, "flight_id", "full_outer").select(
+        "flight_id",
+        *[F.when(delivered, F.col("latest")[name]).otherwise(F.col(name)).alias(name) for name in fields],
+        delivered.alias("delivered"),
+        F.when(delivered, year_of("flight_date")).alias("replaced_year"),
+    )
+    dated = merged.withColumn("report_year", year_of("flight_date"))
+    dated.write.mode("error").partitionBy("report_year").option("compression", "zstd").parquet(path)
     return flights.sparkSession.read.schema(dated.schema).parquet(path)
 
 

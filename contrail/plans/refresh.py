@@ -5,22 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from contrail.functions import year_of
-from contrail.plans.feed import feed_corrections, upsert_flight_corrections, write_flights_snapshot
+from contrail.plans.feed import write_flights_snapshot
 from contrail.plans.reports import write_average_delay, write_flight_dates, write_popular_aircraft, write_top_airports
 from contrail.sinks import written_files
 
 
-def affected_years(before: DataFrame, after: DataFrame, lines: DataFrame) -> list[int]:
-    """The years that delivered flights have in ``after``, or had in ``before``.
+def affected_years(merged: DataFrame) -> list[int]:
+    """The years that delivered flights have in the snapshot ``merged``, or had before.
 
     A correction can move a flight to another year, and both years' reports then change. Years
     come from four characters, so there are few, however many flights were delivered.
     """
-    dated = before.select("flight_id", "flight_date").unionByName(after.select("flight_id", "flight_date"))
-    delivered = dated.join(feed_corrections(lines).select("flight_id"), "flight_id", "left_semi")
-    years = delivered.select(year_of("flight_date").alias("year")).where("year is not null").distinct()
-    return sorted(row.year for row in years.collect())
+    years = merged.where("delivered").select(F.explode(F.array("report_year", "replaced_year")).alias("year"))
+    return sorted(row.year for row in years.where("year is not null").distinct().collect())
 
 
 def refresh_report_files(
@@ -33,9 +30,9 @@ def refresh_report_files(
     years are replaced; files of other years stay as they are. Delivering the same files again
     writes the same bytes. Returns one row per file written, as ``write_reports`` does.
     """
-    merged = write_flights_snapshot(upsert_flight_corrections(flights, lines), snapshot_path)
+    merged = write_flights_snapshot(flights, lines, snapshot_path)
     bounded, dates = [*write_popular_aircraft(merged, aircrafts, airlines, out_dir)], []
-    for year in affected_years(flights, merged, lines):
+    for year in affected_years(merged):
         of_year = merged.where(F.col("report_year") == year)
         bounded += [write_top_airports(of_year, year, out_dir), write_average_delay(of_year, airlines, year, out_dir)]
         dates.append(write_flight_dates(of_year, year, out_dir))

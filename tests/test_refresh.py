@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime
 import os
 
+from pyspark.sql import DataFrameWriter
+
 from contrail.plans.feed import upsert_flight_corrections, write_flight_lines
 from contrail.plans.refresh import refresh_report_files
 from contrail.plans.reports import write_reports
@@ -64,6 +66,20 @@ def test_equals_reports_over_the_merged_table(spark, data_root, tmp_path):
     assert {name: got[name] for name in expected} == expected
 
 
+def test_whole_flights_are_shuffled_by_id_only(spark, data_root, tmp_path, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+
+    def noted(writer, path, *args, **options):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, path, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    t = AirlineTables(spark, f"{data_root}/odd")
+    refresh_report_files(t.flights, t.airlines, t.aircrafts, t.flight_lines, str(tmp_path / "v1"), str(tmp_path / "out"))
+    assert len(plans) == 1 and "Exchange hashpartitioning(flight_id" in plans[0]
+    assert "hashpartitioning(report_year" not in plans[0]
+
+
 def test_written_feed_tables_do_not_grow(spark, tmp_path):
     lines, root = spark.createDataFrame(deliveries(), FLIGHT_LINES_SCHEMA), str(tmp_path)
     for sent in (lines.where("ingest_ts < timestamp'2019-11-03 00:00:00'"), lines, lines):
